@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from skyfold.functions.labels import TEMP_BAND_LABELS, band_order
 from skyfold.operators.ordering import exact_quantiles
+from skyfold.session import ship_package
 
 
 def histogram(df: DataFrame, column: str = "temp", bins: int = 5) -> DataFrame:
@@ -158,6 +159,7 @@ def group_mean_bootstrap_ci(df: DataFrame, key: str = "city",
     as one multinomial per resample with NumPy.  Unseeded, like the charts.
     """
     from skyfold.operators.summaries import group_mean_ci
+    ship_package(df.sparkSession)
     long = df.select(F.col(key).alias("g"), F.inline(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures])))
     counted = long.where(F.col("v").isNotNull()).groupBy("g", "measure", "v").agg(F.count(F.lit(1)).alias("c"))

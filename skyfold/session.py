@@ -49,3 +49,40 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return posixpath.join(shared_dir(spark), "skyfold", job, uuid.uuid4().hex)
+
+
+_SHIPPED_KEY = "skyfold.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the package importable by Python workers (as ``--py-files`` would).
+
+    Operators that run Python on executors (``mapInPandas``, ``applyInPandas``)
+    need it there.  A zip of the package is written once per session under
+    the shared folder and added with ``addPyFile``.
+    """
+    import io
+    import os
+    import zipfile
+
+    if spark.conf.get(_SHIPPED_KEY, None) == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = posixpath.join(shared_dir(spark), "skyfold", "packages", f"skyfold-{uuid.uuid4().hex}.zip")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(_SHIPPED_KEY, "true")
