@@ -48,7 +48,7 @@ def weekday_name(c, names=WEEKDAY_NAMES_ES) -> Column:
     days = F.floor(_epoch_micros(c) / F.lit(_MICROS_PER_DAY))
     monday_first = F.pmod(days + F.lit(3), F.lit(7))  # 1970-01-01 was a Thursday
     labels = F.array(*[F.lit(n) for n in names])
-    return F.element_at(labels, (monday_first + F.lit(1)).cast("int"))
+    return F.when(_col(c).isNotNull(), F.element_at(labels, (monday_first + F.lit(1)).cast("int")))
 
 
 def shift_to_local(c, offset_hours=-5) -> Column:
