@@ -125,25 +125,40 @@ def scatter_points(df: DataFrame, key: str = "city", x: str = "temp", y: str = "
               .groupBy(key, x, y).agg(F.count(F.lit(1)).alias("points")))
 
 
-def _bootstrap_group(resamples: int, low: float, high: float, chunk: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        values = pdf["v"].to_numpy(dtype=float)
-        counts = pdf["c"].to_numpy(dtype=np.int64)
-        n = int(counts.sum())
-        head = pdf.iloc[:1][["g", "measure"]].reset_index(drop=True)
-        if n < 2:
-            return head.assign(lo=[None], hi=[None])
+def _bootstrap_groups(resamples: int, low: float, high: float, chunk: int, small_group: int = 2000):
+    """Percentile-bootstrap bounds of the mean for every group row of each Arrow batch."""
+    def run(batches):
         rng = np.random.default_rng()
-        p = counts / n
-        base = values.min()
-        centred = values - base
-        means = np.empty(resamples)
-        for start in range(0, resamples, chunk):
-            size = min(chunk, resamples - start)
-            draws = rng.multinomial(n, p, size=size)
-            means[start:start + size] = base + draws @ centred / n
-        lo, hi = np.percentile(means, [low, high])
-        return head.assign(lo=[float(lo)], hi=[float(hi)])
+        for pdf in batches:
+            lows, highs = [], []
+            for values, counts in zip(pdf["vs"], pdf["cs"]):
+                values = np.asarray(values, dtype=float)
+                counts = np.asarray(counts, dtype=np.int64)
+                n = int(counts.sum())
+                if n < 2:
+                    lows.append(None)
+                    highs.append(None)
+                    continue
+                base = values.min()
+                centred = values - base  # all-equal values give exactly the value back
+                means = np.empty(resamples)
+                if n <= small_group:
+                    # Small group: draw row indices straight from the expanded values.
+                    rows = np.repeat(centred, counts)
+                    for start in range(0, resamples, chunk):
+                        size = min(chunk, resamples - start)
+                        picks = rng.integers(0, n, size=(size, n))
+                        means[start:start + size] = base + rows[picks].mean(axis=1)
+                else:
+                    # Large group: multinomial counts over its distinct values.
+                    p = counts / n
+                    for start in range(0, resamples, chunk):
+                        size = min(chunk, resamples - start)
+                        means[start:start + size] = base + rng.multinomial(n, p, size=size) @ centred / n
+                lo, hi = np.percentile(means, [low, high])
+                lows.append(float(lo))
+                highs.append(float(hi))
+            yield pd.DataFrame({"g": pdf["g"], "measure": pdf["measure"], "lo": lows, "hi": highs})
     return run
 
 
@@ -154,20 +169,31 @@ def group_mean_bootstrap_ci(df: DataFrame, key: str = "city",
 
     Each resample draws n values with replacement from the group's values.
     Values are first reduced to (group, measure, value, count) by a partial
-    aggregate, so a group reaches its task as its distinct values only
-    (bounded by the measure's precision), and the resamples are drawn there
-    as one multinomial per resample with NumPy.  Unseeded, like the charts.
+    aggregate, so a group travels as its distinct values only (bounded by
+    the measure's precision, not by its row count); each group's resamples
+    are then drawn as multinomial counts over those values with NumPy, many
+    groups per Arrow batch.  Unseeded, like the charts.
     """
     from skyfold.operators.summaries import group_mean_ci
     ship_package(df.sparkSession)
     long = df.select(F.col(key).alias("g"), F.inline(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures])))
     counted = long.where(F.col("v").isNotNull()).groupBy("g", "measure", "v").agg(F.count(F.lit(1)).alias("c"))
+    packed = counted.groupBy("g", "measure").agg(
+        F.sort_array(F.collect_list(F.struct("v", "c"))).alias("vc")) \
+        .select("g", "measure", F.col("vc.v").alias("vs"), F.col("vc.c").alias("cs"))
     tail = (1.0 - level) / 2.0 * 100.0
-    bounds = counted.groupBy("g", "measure").applyInPandas(
-        _bootstrap_group(resamples, tail, 100.0 - tail, 100),
-        schema="g string, measure string, lo double, hi double")
+    # The grouped table is small, so adaptive execution would coalesce it into
+    # one task; the resampling is CPU-bound, so deal the groups out explicitly
+    # (round-robin: a hash on the group keys would equal the aggregate's own
+    # partitioning and be dropped as redundant).
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism,
+                int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    packed = packed.repartition(tasks)
+    bounds = packed.mapInPandas(_bootstrap_groups(resamples, tail, 100.0 - tail, 200),
+                                schema="g string, measure string, lo double, hi double")
     normal = group_mean_ci(df, key, measures).select(F.col(key).alias("g"), "measure", "n", "mean")
-    return (normal.join(bounds, ["g", "measure"], "left")
-                  .select(F.col("g").alias(key), "measure", "n", "mean",
+    cond = normal["g"].eqNullSafe(bounds["g"]) & (normal["measure"] == bounds["measure"])
+    return (normal.join(bounds, cond, "left")
+                  .select(normal["g"].alias(key), normal["measure"], "n", "mean",
                           F.col("lo").alias("ci_low"), F.col("hi").alias("ci_high")))

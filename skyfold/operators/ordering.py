@@ -79,8 +79,13 @@ def positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
               .drop(_PID, "__local", "__before_slice")
 
 
+# Largest number of distinct values per group that is quantiled in memory.
+IN_MEMORY_DISTINCT_LIMIT = 100_000
+
+
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str | Column,
-                    probs: Sequence[float], partitions: int | None = None) -> DataFrame:
+                    probs: Sequence[float], partitions: int | None = None,
+                    in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT) -> DataFrame:
     """Exact quantiles of ``value`` per group, interpolated linearly.
 
     For probability p and n non-null values sorted ascending, the quantile
@@ -89,13 +94,23 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str | Colum
     one row per group having values and per p.  NaN counts as missing.
 
     Values are first reduced to (group, value, count), which a partial
-    aggregate does on each map task, so heavy repeats cost nothing; distinct
-    values are then range-partitioned, never collected per group.
+    aggregate does on each map task, so heavy repeats cost nothing.  When no
+    group has more than ``in_memory_limit`` distinct values (checked first),
+    ``percentile`` with the counts as frequencies finishes the job with a
+    buffer of at most that size per group.  Otherwise the distinct values
+    are range-partitioned and ranked slice by slice, never collected per group.
     """
     v = F.col(value) if isinstance(value, str) else value
     counted = (df.select(*group_cols, F.nanvl(v.cast("double"), F.lit(None).cast("double")).alias("__v"))
                  .where(F.col("__v").isNotNull())
                  .groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c")))
+    widest = counted.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__k")).agg(F.max("__k")).first()[0]
+    if widest is None or widest <= in_memory_limit:
+        qs = counted.groupBy(*group_cols).agg(
+            F.percentile(F.col("__v"), [float(p) for p in probs], F.col("__c")).alias("__qs"),
+            F.sum("__c").alias("n"))
+        pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"), F.col("__qs").alias("q"))
+        return qs.select(*group_cols, "n", F.inline(pairs)).select(*group_cols, "p", "q", "n")
     keys = [F.col(g) for g in group_cols] + [F.col("__v")]
     sliced = _slices(counted, keys, partitions)
     offsets = _slice_offsets(sliced, group_cols, F.col("__c"))

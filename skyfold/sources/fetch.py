@@ -153,7 +153,9 @@ def fetch_with_retry(keys: DataFrame, transport_factory, run_id: int | None = No
     """
     ship_package(keys.sparkSession)
     n = parallelism or max(1, int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    spread = keys.repartition(n, "location_id")
+    # Round-robin: a hash on location_id could match the keys' existing
+    # partitioning, be dropped, and leave one task fetching everything.
+    spread = keys.repartition(n)
     return spread.mapInPandas(_fetch_partitions(transport_factory, policy, run_id, source, sleep, clock),
                               schema=schemas.RESPONSES)
 

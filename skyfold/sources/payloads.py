@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfold.functions import epoch_seconds_to_timestamp, to_number
+from skyfold.sources.tables import spread
 
 # Payload paths of each output column.
 MEASURE_PATHS = {
@@ -67,7 +68,8 @@ def parse_payloads(responses: DataFrame, spec: PayloadSpec = OBSERVATION_SPEC,
     """
     body = F.col("body")
     v = F.try_parse_json(body)
-    is_object = v.isNotNull() & body.rlike(r"^\s*\{")
+    # Parsed once; the object test reads the parsed value, not a second parse.
+    is_object = F.col("__v").isNotNull() & F.col("__starts_object")
     present = F.lit(True)
     for path in spec.required_paths:
         present = present & _present(F.col("__v"), path)
@@ -75,15 +77,19 @@ def parse_payloads(responses: DataFrame, spec: PayloadSpec = OBSERVATION_SPEC,
                .when(~F.col("__obj"), F.lit("not_json"))
                .when(~present, F.lit("missing_path")))
     fields = {m: to_number(_text_at(F.col("__v"), MEASURE_PATHS[m])) for m in spec.measures}
-    parsed = (responses.select(*keep, v.alias("__v"), is_object.alias("__obj"),
-                               body.isNull().alias("__missing"))
-                       .select(*keep, reason.alias("reason"),
-                               _text_at(F.col("__v"), NAME_PATH).alias("city"),
-                               *[c.alias(m) for m, c in fields.items()],
-                               _text_at(F.col("__v"), DESCRIPTION_PATH).alias("description"),
-                               epoch_seconds_to_timestamp(
-                                   to_number(_text_at(F.col("__v"), TIME_PATH))).alias("observed_at")))
-    return parsed
+    record = F.struct(*[F.col(k) for k in keep], reason.alias("reason"),
+                      _text_at(F.col("__v"), NAME_PATH).alias("city"),
+                      *[c.alias(m) for m, c in fields.items()],
+                      _text_at(F.col("__v"), DESCRIPTION_PATH).alias("description"),
+                      epoch_seconds_to_timestamp(
+                          to_number(_text_at(F.col("__v"), TIME_PATH))).alias("observed_at"))
+    # The record comes out of a generator: filters on its fields (accepted or
+    # rejected) stay above it instead of being pushed into the scan, where
+    # they would parse every body a second time.
+    return (responses.select(*keep, v.alias("__v"), body.rlike(r"^\s*\{").alias("__starts_object"),
+                             body.isNull().alias("__missing"))
+                     .withColumn("__obj", is_object)
+                     .select(F.inline(F.array(record))))
 
 
 def successful_fetches(responses: DataFrame, source: str | None = None) -> DataFrame:
@@ -101,8 +107,10 @@ def ingest_observations(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     shuffle that removes copies carries typed columns, not payload text.
     """
     keep = ("response_id", "location_id", "run_id", "source", "requested_name")
-    parsed = parse_payloads(successful_fetches(responses), OBSERVATION_SPEC, keep)
-    parsed = parsed.dropDuplicates(["response_id"])
+    parsed = parse_payloads(spread(successful_fetches(responses)), OBSERVATION_SPEC, keep)
+    # Copies of a response are identical rows, so a hash-aggregated distinct
+    # over the parsed columns removes them.
+    parsed = parsed.distinct()
     accepted = parsed.where(F.col("reason").isNull())
     rejected = parsed.where(F.col("reason").isNotNull())
     return accepted, rejected
@@ -118,8 +126,8 @@ def observation_rows(accepted: DataFrame) -> DataFrame:
 def ingest_readings(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted monitor readings and the quarantine of rejected monitor bodies."""
     keep = ("response_id", "run_id", "fetched_at")
-    parsed = parse_payloads(successful_fetches(responses, "monitor"), READING_SPEC, keep)
-    parsed = parsed.dropDuplicates(["response_id"])
+    parsed = parse_payloads(spread(successful_fetches(responses, "monitor")), READING_SPEC, keep)
+    parsed = parsed.distinct()
     return parsed.where(F.col("reason").isNull()), parsed.where(F.col("reason").isNotNull())
 
 

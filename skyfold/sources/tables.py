@@ -29,3 +29,19 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow scan over every core before CPU-heavy row work.
+
+    A table stored as a few large row groups scans as fewer tasks than the
+    cluster has cores; only then are its rows dealt round-robin to
+    ``defaultParallelism`` tasks.  A scan already as wide as the cluster is
+    left alone, so at scale no shuffle is added.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -37,9 +37,13 @@ def test_positions_without_groups(spark):
     assert got == list(range(1, 501))
 
 
-def test_exact_quantiles_equal_pandas(spark):
+import pytest
+
+
+@pytest.mark.parametrize("limit", [0, 100_000])
+def test_exact_quantiles_equal_pandas(spark, limit):
     df, rows = skewed(spark)
-    got = exact_quantiles(df, ["g"], "v", [0.0, 0.25, 0.5, 0.75, 1.0]).toPandas()
+    got = exact_quantiles(df, ["g"], "v", [0.0, 0.25, 0.5, 0.75, 1.0], in_memory_limit=limit).toPandas()
     pdf = pd.DataFrame(rows, columns=["id", "g", "v"]).dropna(subset=["v"])
     pdf["g"] = pdf["g"].fillna("<null>")
     exp = pdf.groupby("g")["v"].quantile([0.0, 0.25, 0.5, 0.75, 1.0]).rename("e").reset_index()
