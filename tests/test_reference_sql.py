@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from skyfold.plans import fetches, history, monitor, observations, snapshot
@@ -23,6 +25,8 @@ def test_every_reference_has_a_job():
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference(spark, sf001, name):
-    expected = duckdb_result(sf001, reference.load(name))
-    assert_same_rows(JOBS[name](spark, sf001), expected, LOOSE.get(name, 1e-9))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_reference(spark, data_root, folder, name):
+    base = os.path.join(data_root, folder)
+    expected = duckdb_result(base, reference.load(name))
+    assert_same_rows(JOBS[name](spark, base), expected, LOOSE.get(name, 1e-9))
