@@ -88,14 +88,15 @@ def box_stats(df: DataFrame, group: str = "temp_band", column: str = "temp",
     v = F.col(column)
     inside = (v >= F.col("low_fence")) & (v <= F.col("high_fence"))
     joined = df.select(group, column).where(v.isNotNull()).join(fences, group, "inner")
-    per = joined.groupBy(group).agg(
+    # The quartiles ride along as grouping keys (one value per group), so they
+    # are computed once and need no second join.
+    per = joined.groupBy(group, "q1", "median", "q3").agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.when(inside, v)).alias("whisker_low"),
         F.max(F.when(inside, v)).alias("whisker_high"),
         F.count_if(~inside).alias("outliers"))
-    return (per.join(fences, group, "inner")
-               .select(group, band_order(F.col(group), labels).alias("band_order"), "n", "q1", "median", "q3",
-                       "whisker_low", "whisker_high", F.col("outliers").cast("long")))
+    return per.select(group, band_order(F.col(group), labels).alias("band_order"), "n", "q1", "median", "q3",
+                      "whisker_low", "whisker_high", F.col("outliers").cast("long"))
 
 
 def box_outliers(df: DataFrame, id_col: str = "obs_id", group: str = "temp_band",

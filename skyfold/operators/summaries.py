@@ -68,3 +68,15 @@ def group_mean_ci(df: DataFrame, key: str = "city",
         F.when(F.col("n") > 1, F.col("mean") - half).alias("ci_low"),
         F.when(F.col("n") > 1, F.col("mean") + half).alias("ci_high"),
     )
+
+
+def weekday_profile(clean: DataFrame) -> DataFrame:
+    """Rows, mean temperature and mean humidity per weekday label, Monday first."""
+    from skyfold.functions.clock import WEEKDAY_NAMES_ES
+    order = F.array_position(F.array(*[F.lit(n) for n in WEEKDAY_NAMES_ES]), F.col("weekday")).cast("int")
+    return (clean.where(F.col("weekday").isNotNull())
+                 .groupBy("weekday")
+                 .agg(F.count(F.lit(1)).alias("rows"), mean_half_even("temp").alias("temp_mean"),
+                      mean_half_even("humidity").alias("humidity_mean"))
+                 .select("weekday", order.alias("weekday_order"), "rows", "temp_mean", "humidity_mean")
+                 .orderBy("weekday_order"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyfold.operators import fetchlog as FL
+from skyfold.operators import units as U
 from skyfold.session import configure
 from skyfold.sources import payloads as PL
 from skyfold.sources.tables import read_table
@@ -53,3 +55,15 @@ def fetch_attempt_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 def fetch_error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch attempts per location split by outcome class."""
     return FL.error_summary(responses(spark, base_dir))
+
+
+def metric_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted payloads as observations with every measure in metric units."""
+    accepted, _ = PL.ingest_observations(responses(spark, base_dir))
+    metric = U.metric_observations(
+        accepted.select(F.col("response_id").alias("obs_id"), "location_id", "city", "temp", "feels_like",
+                        "temp_min", "temp_max", "humidity", "pressure", "description", "wind_speed",
+                        "cloud_pct", "observed_at"),
+        read_table(spark, base_dir, "locations"))
+    return metric.select("obs_id", "location_id", "units", "city", "temp", "feels_like", "temp_min", "temp_max",
+                         "humidity", "pressure", "description", "wind_speed", "cloud_pct", "observed_at")

@@ -138,3 +138,8 @@ def band_box_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
 def scatter_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """Temperature-humidity points per city with repeat counts."""
     return D.scatter_points(cleaned(spark, base_dir))
+
+
+def weekday_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned rows, mean temperature and humidity per UTC weekday, Monday first."""
+    return S.weekday_profile(cleaned(spark, base_dir))

@@ -160,3 +160,15 @@ def test_stale_readings_and_lag(spark):
     lag = {r.city: r for r in M.ingestion_lag(df).collect()}
     assert lag["V"].n == 2 and lag["V"].median_lag_s == (60 + 7200) / 2 and lag["V"].late_rows == 1
     assert lag[None].median_lag_s == 30.0
+
+
+def test_metric_units(spark):
+    from skyfold.operators.units import metric_observations
+    obs = spark.createDataFrame([(1, 1, 212.0, 10.0), (2, 2, 300.0, 3.0), (3, 3, 20.0, 5.0), (4, 9, 7.0, 1.0)],
+                                "obs_id long, location_id long, temp double, wind_speed double")
+    obs = obs.withColumns({c: F.col("temp") for c in ("feels_like", "temp_min", "temp_max")})
+    locs = spark.createDataFrame([(1, "imperial"), (2, "standard"), (3, "metric")], "location_id long, units string")
+    got = {r.obs_id: (r.temp, r.wind_speed, r.temp_max) for r in metric_observations(obs, locs).collect()}
+    assert got[1][0] == 100.0 and math.isclose(got[1][1], 4.4704) and got[1][2] == 100.0
+    assert math.isclose(got[2][0], 26.85) and got[2][1] == 3.0
+    assert got[3] == (20.0, 5.0, 20.0) and got[4] == (7.0, 1.0, 7.0)
