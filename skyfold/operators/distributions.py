@@ -163,36 +163,101 @@ def _bootstrap_groups(resamples: int, low: float, high: float, chunk: int, small
     return run
 
 
+def _poisson_partials(resamples: int):
+    """Per (group, bucket): resample sums of a Poisson bootstrap, one row per resample."""
+    def run(batches):
+        rng = np.random.default_rng()
+        b = np.arange(resamples, dtype=np.int32)
+        for pdf in batches:
+            parts = []
+            for g, m, base, values, counts in zip(pdf["g"], pdf["measure"], pdf["base"], pdf["vs"], pdf["cs"]):
+                centred = np.asarray(values, dtype=float) - base
+                counts = np.asarray(counts, dtype=np.int64)
+                sx = np.zeros(resamples)
+                sw = np.zeros(resamples)
+                for start in range(0, len(counts), 512):
+                    # Each of c rows weighs Poisson(1); together they weigh Poisson(c).
+                    w = rng.poisson(counts[start:start + 512], size=(resamples, len(counts[start:start + 512])))
+                    sx += w @ centred[start:start + 512]
+                    sw += w.sum(axis=1)
+                parts.append(pd.DataFrame({"g": g, "measure": m, "b": b, "sx": sx, "sw": sw}))
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+    return run
+
+
+def _bootstrap_large(counted: DataFrame, sizes: DataFrame, limit: int, resamples: int,
+                     low: float, high: float, tasks: int) -> DataFrame:
+    """Bounds for groups with more than ``limit`` distinct values, never holding a whole group.
+
+    The group's distinct values are hashed into buckets of at most about
+    ``limit`` values; each bucket yields the resample sums of a Poisson
+    bootstrap (every row weighs an independent Poisson(1) count), the sums of
+    a resample are added across buckets, and the percentiles are taken over
+    the resample means.
+    """
+    big = sizes.where(F.col("k") > limit).withColumn("buckets", F.ceil(F.col("k") / F.lit(limit)).cast("long"))
+    rows = (counted.join(big, ["g", "measure"], "inner")
+                   .withColumn("bucket", F.pmod(F.xxhash64("v"), F.col("buckets"))))
+    packed = (rows.groupBy("g", "measure", "bucket", "base")
+                  .agg(F.collect_list(F.struct("v", "c")).alias("vc"))
+                  .select("g", "measure", "base", F.col("vc.v").alias("vs"), F.col("vc.c").alias("cs"))
+                  .repartition(tasks))
+    partial = packed.mapInPandas(_poisson_partials(resamples),
+                                 schema="g string, measure string, b int, sx double, sw double")
+    sums = partial.groupBy("g", "measure", "b").agg(F.sum("sx").alias("sx"), F.sum("sw").alias("sw"))
+    means = sums.join(big.select("g", "measure", "base"), ["g", "measure"]) \
+                .where(F.col("sw") > 0).select("g", "measure", (F.col("base") + F.col("sx") / F.col("sw")).alias("m"))
+    return means.groupBy("g", "measure").agg(
+        F.percentile("m", [low / 100.0, high / 100.0]).alias("__b")).select(
+        "g", "measure", F.col("__b")[0].alias("lo"), F.col("__b")[1].alias("hi"))
+
+
+# Largest number of distinct values per group resampled as one array.
+BOOTSTRAP_DISTINCT_LIMIT = 100_000
+
+
 def group_mean_bootstrap_ci(df: DataFrame, key: str = "city",
                             measures: Sequence[str] = ("temp", "humidity", "wind_speed", "pressure"),
-                            resamples: int = 1000, level: float = 0.95) -> DataFrame:
+                            resamples: int = 1000, level: float = 0.95,
+                            distinct_limit: int = BOOTSTRAP_DISTINCT_LIMIT) -> DataFrame:
     """Mean per group and measure with a percentile-bootstrap interval.
 
     Each resample draws n values with replacement from the group's values.
     Values are first reduced to (group, measure, value, count) by a partial
-    aggregate, so a group travels as its distinct values only (bounded by
-    the measure's precision, not by its row count); each group's resamples
-    are then drawn as multinomial counts over those values with NumPy, many
-    groups per Arrow batch.  Unseeded, like the charts.
+    aggregate, so a group travels as its distinct values only.  Groups with
+    at most ``distinct_limit`` distinct values (the usual case: measures
+    carry two decimals) are resampled exactly in NumPy, many groups per
+    Arrow batch.  Larger groups, checked for first, take a Poisson bootstrap
+    summed over value buckets, so no task holds more than about
+    ``distinct_limit`` values of a group.  Unseeded, like the charts.
     """
     from skyfold.operators.summaries import group_mean_ci
-    ship_package(df.sparkSession)
+    spark = df.sparkSession
+    ship_package(spark)
     long = df.select(F.col(key).alias("g"), F.inline(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures])))
     counted = long.where(F.col("v").isNotNull()).groupBy("g", "measure", "v").agg(F.count(F.lit(1)).alias("c"))
-    packed = counted.groupBy("g", "measure").agg(
-        F.sort_array(F.collect_list(F.struct("v", "c"))).alias("vc")) \
-        .select("g", "measure", F.col("vc.v").alias("vs"), F.col("vc.c").alias("cs"))
+    sizes = counted.groupBy("g", "measure").agg(F.count(F.lit(1)).alias("k"), F.min("v").alias("base"))
+    widest = sizes.agg(F.max("k")).first()[0] or 0
     tail = (1.0 - level) / 2.0 * 100.0
-    # The grouped table is small, so adaptive execution would coalesce it into
-    # one task; the resampling is CPU-bound, so deal the groups out explicitly
-    # (round-robin: a hash on the group keys would equal the aggregate's own
-    # partitioning and be dropped as redundant).
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism,
-                int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    packed = packed.repartition(tasks)
+    # The grouped tables are small, so adaptive execution would coalesce them
+    # into one task; the resampling is CPU-bound, so deal the groups out
+    # explicitly (round-robin: a hash on the group keys would equal the
+    # aggregate's own partitioning and be dropped as redundant).
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    small = counted
+    if widest > distinct_limit:
+        small = counted.join(sizes.where(F.col("k") <= distinct_limit).select("g", "measure"), ["g", "measure"])
+    packed = (small.groupBy("g", "measure")
+                   .agg(F.sort_array(F.collect_list(F.struct("v", "c"))).alias("vc"))
+                   .select("g", "measure", F.col("vc.v").alias("vs"), F.col("vc.c").alias("cs"))
+                   .repartition(tasks))
     bounds = packed.mapInPandas(_bootstrap_groups(resamples, tail, 100.0 - tail, 200),
                                 schema="g string, measure string, lo double, hi double")
+    if widest > distinct_limit:
+        bounds = bounds.unionByName(_bootstrap_large(counted, sizes, distinct_limit, resamples, tail,
+                                                     100.0 - tail, tasks))
     normal = group_mean_ci(df, key, measures).select(F.col(key).alias("g"), "measure", "n", "mean")
     cond = normal["g"].eqNullSafe(bounds["g"]) & (normal["measure"] == bounds["measure"])
     return (normal.join(bounds, cond, "left")
