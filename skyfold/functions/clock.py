@@ -69,3 +69,23 @@ def shift_to_local(c, offset_hours=-5) -> Column:
 def wall_clock_hour(c) -> Column:
     """Hour 0-23 of a wall-clock (TIMESTAMP_NTZ) value."""
     return F.hour(_col(c))
+
+
+def parse_timestamp(c, fmt: str | None = None) -> Column:
+    """Stored text (or a timestamp) as a timestamp; unreadable text fails the job under ANSI mode.
+
+    Use ``F.try_to_timestamp`` instead where bad text should become null.
+    """
+    c = _col(c)
+    return F.to_timestamp(c, fmt) if fmt else F.to_timestamp(c)
+
+
+def stamp_time(at=None) -> Column:
+    """One stamp for a whole run: the given instant, or the query's current time.
+
+    ``current_timestamp()`` is fixed once per query, so every row of a write
+    carries the same stamp.
+    """
+    if at is None:
+        return F.current_timestamp()
+    return F.lit(at).cast("timestamp")

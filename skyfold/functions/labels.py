@@ -47,3 +47,9 @@ def value_label(c, unit: str = "°C", decimals: int = 1) -> Column:
     c = _col(c)
     text = F.regexp_replace(F.format_number(c, decimals), ",", "")
     return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.concat(text, F.lit(unit)))
+
+
+def unit_symbol(units) -> Column:
+    """Temperature symbol of a units setting: '°C' for metric, '°F' otherwise (values are not converted)."""
+    u = _col(units)
+    return F.when(u == F.lit("metric"), F.lit("°C")).otherwise(F.lit("°F"))

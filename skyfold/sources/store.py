@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyfold import schemas
-from skyfold.functions import utc_date
+from skyfold.functions import stamp_time, utc_date
 
 SNAPSHOT_COLUMNS = tuple(f.name for f in schemas.OBS_SNAPSHOT.fields)
 
@@ -97,12 +97,12 @@ def append_history(batch: DataFrame, existing: DataFrame | None, path: str,
     rows = batch.select(*schemas.OBSERVATION_COLUMNS, note.alias("note"))
     rows = _next_ids(rows, top, "obs_id")
     rows = rows.select(*[F.col(c) for c in schemas.HISTORY_COLUMNS if c not in ("inserted_at",)],
-                       F.lit(stamp).cast(T.TimestampType()).alias("inserted_at"),
+                       stamp_time(stamp).alias("inserted_at"),
                        utc_date("observed_at").alias("obs_date"))
     rows = rows.select(*schemas.HISTORY_COLUMNS, "obs_date")
     counted, obs = _count_while_writing(rows, "history_append")
     counted.write.mode("append").partitionBy("obs_date").parquet(path)
-    run_rows = (spark.read.parquet(path).where(F.col("inserted_at") == F.lit(stamp).cast(T.TimestampType()))
+    run_rows = (spark.read.parquet(path).where(F.col("inserted_at") == stamp_time(stamp))
                      .select(*schemas.HISTORY_COLUMNS))
     return run_rows, WriteReport(path=path, inserted=int(obs.get["rows"]))
 

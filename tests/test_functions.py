@@ -75,3 +75,30 @@ def test_value_label_rounds_on_the_exact_value(spark):
     assert got == ["16.2°C", "7.0°C", "-0.0°C", "11.7°C", "1234.5°C", None]
     assert [format(x, ".1f") for x in (16.25, 11.65, 1234.55)] == ["16.2", "11.7", "1234.5"]
     assert math.isclose(11.65, 11.65)
+
+
+def test_parse_timestamp_and_stamp(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from skyfold.functions import parse_timestamp, stamp_time
+    df = one_col(spark, ["2025-01-02 03:04:05"], "string")
+    assert df.select(parse_timestamp("v")).first()[0] == dt.datetime(2025, 1, 2, 3, 4, 5)
+    with pytest.raises(Exception):
+        one_col(spark, ["not a time"], "string").select(parse_timestamp("v")).collect()
+    stamps = spark.range(50).repartition(4).select(stamp_time().alias("s")).distinct().count()
+    assert stamps == 1
+    fixed = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    assert spark.range(1).select(stamp_time(fixed)).first()[0] == dt.datetime(2025, 1, 1)
+
+
+def test_json_paths_and_unit_symbol(spark):
+    from skyfold.functions import json_path_present, json_path_text, unit_symbol
+    # A made-up payload fragment.
+    df = one_col(spark, ['{"main": {"temp": null, "humidity": 80}, "weather": [{"description": "nubes"}]}',
+                         "{cut", None], "string")
+    got = [tuple(r) for r in df.select(json_path_text("v", "$.main.humidity"), json_path_present("v", "$.main.temp"),
+                                       json_path_present("v", "$.clouds.all"),
+                                       json_path_text("v", "$.weather[0].description")).collect()]
+    assert got == [("80", True, False, "nubes"), (None, False, False, None), (None, False, False, None)]
+    units = one_col(spark, ["metric", "imperial", "standard"], "string").select(unit_symbol("v"))
+    assert [r[0] for r in units.collect()] == ["°C", "°F", "°F"]
