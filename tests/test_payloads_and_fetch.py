@@ -32,6 +32,7 @@ def variant(**changes):
     return json.dumps(doc, ensure_ascii=False)
 
 
+# Payload variations, all made up for the test; 9 and 10 are deliberately broken bodies.
 CASES = {
     1: (variant(), None, None),
     2: (variant(name=KeyError), None, None),

@@ -18,7 +18,7 @@ T0 = dt.datetime(2025, 5, 1, 12, 0, 0, tzinfo=UTC)
 
 
 def snapshot_rows(spark, rows):
-    """rows: (obs_id, city, note)"""
+    """Made-up snapshot rows from (obs_id, city, note)."""
     full = [(i, c, 10.0, 9.0, 8.0, 11.0, 50.0, 1000.0, "nubes", 2.0, 30.0, T0, n) for i, c, n in rows]
     return spark.createDataFrame(full, schemas.OBS_SNAPSHOT)
 
