@@ -67,3 +67,9 @@ def metric_observations(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "locations"))
     return metric.select("obs_id", "location_id", "units", "city", "temp", "feels_like", "temp_min", "temp_max",
                          "humidity", "pressure", "description", "wind_speed", "cloud_pct", "observed_at")
+
+
+def monitor_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted monitor polls as monitor-log rows: what the readings stream appends, in one batch."""
+    accepted, _ = PL.ingest_readings(responses(spark, base_dir))
+    return PL.reading_rows(accepted)

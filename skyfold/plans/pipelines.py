@@ -37,7 +37,7 @@ from skyfold.sources.tables import read_table
 
 def _write(df: DataFrame, out_dir: str, name: str, written: dict[str, str]) -> str:
     path = posixpath.join(out_dir, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)  # a run writes into a fresh folder
     written[name] = path
     return path
 
