@@ -115,6 +115,11 @@ def test_describe_all_matches_pandas(spark, sf0001):
     median = pd.Timestamp(got[("observed_at", "50%")].time_value)
     median = median.tz_localize("UTC") if median.tzinfo is None else median.tz_convert("UTC")
     assert abs((median - q).total_seconds()) <= 1e-6
+    micros = [int(t.value // 1000) for t in ts]
+    exact_mean = pd.Timestamp(sum(micros) // len(micros), unit="us", tz="UTC")
+    mean = pd.Timestamp(got[("observed_at", "mean")].time_value)
+    mean = mean.tz_localize("UTC") if mean.tzinfo is None else mean.tz_convert("UTC")
+    assert abs((mean - exact_mean).total_seconds()) <= 1e-6
     assert ("observed_at", "std") not in got
 
 
