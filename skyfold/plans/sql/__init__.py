@@ -4,6 +4,10 @@ One file per query, named for what it computes, over the stored tables
 registered as views under their names.  ``{{cleaned_observations}}`` in a
 file stands for the cleaning query, so every file is a complete statement
 once loaded.  The tests run these in DuckDB and compare with the Spark jobs.
+
+NaN is recognised as ``lower(CAST(x AS VARCHAR)) IN ('nan', '-nan')``: DuckDB
+folds ``isnan(x)`` to false from Parquet column statistics, which do not
+record NaN.
 """
 
 from __future__ import annotations

@@ -14,9 +14,9 @@ FROM (
            CASE WHEN regexp_full_match(regexp_replace(temp, '^\s+|\s+$', '', 'g'),
                                        '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                 THEN CAST(regexp_replace(temp, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS temp,
-           CASE WHEN isnan(feels_like) THEN NULL ELSE feels_like END AS feels_like,
-           CASE WHEN isnan(temp_min) THEN NULL ELSE temp_min END AS temp_min,
-           CASE WHEN isnan(temp_max) THEN NULL ELSE temp_max END AS temp_max,
+           CASE WHEN lower(CAST(feels_like AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE feels_like END AS feels_like,
+           CASE WHEN lower(CAST(temp_min AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE temp_min END AS temp_min,
+           CASE WHEN lower(CAST(temp_max AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE temp_max END AS temp_max,
            CASE WHEN regexp_full_match(regexp_replace(humidity, '^\s+|\s+$', '', 'g'),
                                        '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                 THEN CAST(regexp_replace(humidity, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS humidity,
@@ -24,8 +24,8 @@ FROM (
                                        '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                 THEN CAST(regexp_replace(pressure, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS pressure,
            description,
-           CASE WHEN isnan(wind_speed) THEN NULL ELSE wind_speed END AS wind_speed,
-           CASE WHEN isnan(cloud_pct) THEN NULL ELSE cloud_pct END AS cloud_pct,
+           CASE WHEN lower(CAST(wind_speed AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE wind_speed END AS wind_speed,
+           CASE WHEN lower(CAST(cloud_pct AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE cloud_pct END AS cloud_pct,
            observed_at
     FROM observations
     WHERE city IS NOT NULL AND temp IS NOT NULL AND description IS NOT NULL

@@ -17,7 +17,8 @@ for module in (observations, snapshot, history, monitor, fetches):
             JOBS[name] = getattr(module, name)
 
 # Jobs whose numbers are sums of many terms in a different order.
-LOOSE = {"temperature_density": 1e-7, "group_mean_ci": 1e-9, "daytime_group_means_ci": 1e-9}
+LOOSE = {"temperature_density": 1e-7, "group_mean_ci": 1e-9, "daytime_group_means_ci": 1e-9,
+         "describe_all": 1e-9}
 
 
 def test_every_reference_has_a_job():
