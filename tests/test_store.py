@@ -85,3 +85,18 @@ def test_rows_to_json_round_trip(spark):
     assert docs[1]["observed_at"] == "2025-05-01 12:00:00+00:00"
     assert docs[2]["observed_at"] == "2025-01-02 03:04:05.120000+00:00" and docs[2]["humidity"] is None
     assert docs[2]["temp"] == 10.0 and docs[2]["obs_id"] == 2
+
+
+def test_snapshot_documents_parse_back_to_the_rows(spark, sf001):
+    from skyfold.plans import snapshot
+    from skyfold.sources.tables import read_table
+    rows = {r.obs_id: r.asDict() for r in read_table(spark, sf001, "obs_snapshot").collect()}
+    for r in snapshot.snapshot_as_json(spark, sf001).collect():
+        doc = json.loads(r.doc)
+        row = rows[r.obs_id]
+        assert set(doc) == set(row)
+        for k, v in row.items():
+            if k == "observed_at":
+                assert v is None or doc[k].startswith(v.strftime("%Y-%m-%d %H:%M:%S")) and doc[k].endswith("+00:00")
+            else:
+                assert doc[k] == v
