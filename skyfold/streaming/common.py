@@ -47,7 +47,7 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     return df.select(*[f.name for f in schema.fields])
 
 
-def run_until_done(query, available_now: bool = True) -> None:
+def run_until_done(query) -> None:
     """Wait for an ``availableNow`` query to finish and surface its error, if any."""
     query.awaitTermination()
     err = query.exception()
