@@ -67,3 +67,33 @@ def test_profile_stream_equals_batch_whatever_the_arrival(spark, sf001, scratch_
     expected = hourly_profile(readings)
     assert 0 < partial < readings.count()
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+
+
+def scripted_polls():
+    """Made-up service answers: run 2's second poll times out."""
+    from skyfold.sources.fetch import TIMEOUT, FetchResult
+
+    def call(request, attempt):
+        if request["run_id"] == 2 and request["poll"] == 1:
+            return FetchResult(None, None, TIMEOUT)
+        return FetchResult(200, '{"poll": %d}' % request["poll"], None)
+    return call
+
+
+def test_poll_stream_lands_every_planned_poll(spark, scratch_dir):
+    from skyfold.streaming.poll import run_poll_stream
+    runs = spark.createDataFrame(
+        [(1, 10, "Valmora", 1, 20), (2, 11, "Ostravia", 2, 30), (3, 12, "Rento", 1, 90)],
+        "run_id long, location_id long, requested_name string, duration_minutes int, interval_seconds int")
+    landing, cp = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "cp")
+    ticks = run_poll_stream(runs, scripted_polls, landing, cp, ticks_per_batch=2, processing_time="0 seconds",
+                            timeout_seconds=300)
+    landed = read_batches(spark, landing, schemas.RESPONSES).collect()
+    assert ticks == 4
+    per_run = {}
+    for r in landed:
+        per_run.setdefault(r.run_id, []).append((r.status, r.error, r.source, r.attempt))
+    assert sorted(per_run) == [1, 2] and len(per_run[1]) == 3 and len(per_run[2]) == 4
+    assert sum(e == "timeout" for _, e, _, _ in per_run[2]) == 1
+    assert {s for _, _, s, _ in per_run[1]} == {"monitor"} and {a for *_, a in per_run[1]} == {1}
+    assert len({r.response_id for r in landed}) == 7
