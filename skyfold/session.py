@@ -38,11 +38,17 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        try:
+            configured = spark.sparkContext.getCheckpointDir()
+        except Exception:  # Spark Connect has no SparkContext
+            configured = None
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = posixpath.join(warehouse, "_skyfold_shared")
-        spark.sparkContext.setCheckpointDir(configured)
+        try:
+            spark.sparkContext.setCheckpointDir(configured)
+        except Exception:
+            spark.conf.set("spark.checkpoint.dir", configured)
     return configured.rstrip("/")
 
 
@@ -67,6 +73,10 @@ def ship_package(spark: SparkSession) -> None:
 
     if spark.conf.get(_SHIPPED_KEY, None) == "true":
         return
+    try:
+        context = spark.sparkContext
+    except Exception:  # Spark Connect: ship the package with the session's artifacts instead
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -76,13 +86,13 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     target = posixpath.join(shared_dir(spark), "skyfold", "packages", f"skyfold-{uuid.uuid4().hex}.zip")
-    jvm = spark.sparkContext._jvm
+    jvm = context._jvm
     path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs = path.getFileSystem(context._jsc.hadoopConfiguration())
     out = fs.create(path, True)
     try:
         out.write(bytearray(buf.getvalue()))
     finally:
         out.close()
-    spark.sparkContext.addPyFile(target)
+    context.addPyFile(target)
     spark.conf.set(_SHIPPED_KEY, "true")
