@@ -32,7 +32,7 @@ from skyfold.operators import summaries as S
 from skyfold.session import configure
 from skyfold.sources import payloads as PL
 from skyfold.sources import store
-from skyfold.sources.tables import read_table
+from skyfold.sources.tables import read_table, table_path
 
 
 def _write(df: DataFrame, out_dir: str, name: str, written: dict[str, str]) -> str:
@@ -77,7 +77,7 @@ def batch_run(spark: SparkSession, base_dir: str, out_dir: str,
                                           posixpath.join(out_dir, "obs_snapshot"))
     if report.path:
         written["obs_snapshot"] = report.path
-    _, report = store.append_history(cleaned, read_table(spark, base_dir, "obs_history"),
+    _, report = store.append_history(cleaned, table_path(base_dir, "obs_history"),
                                      posixpath.join(out_dir, "obs_history_appended"), inserted_at)
     if report.path:
         written["obs_history_appended"] = report.path

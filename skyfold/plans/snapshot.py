@@ -14,7 +14,7 @@ from skyfold.operators import profile as P
 from skyfold.plans.observations import cleaned
 from skyfold.session import configure, run_dir
 from skyfold.sources import store
-from skyfold.sources.tables import read_table
+from skyfold.sources.tables import read_table, table_path
 
 # Parameters of the stored-table lookups.
 LOOKUP_CITY = "Santa Lucia"
@@ -85,7 +85,7 @@ def update_snapshot_note(spark: SparkSession, base_dir: str, city: str = MONITOR
 def append_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the cleaned batch to a history table; return the appended rows."""
     batch = cleaned(spark, base_dir)
-    existing = read_table(spark, base_dir, "obs_history")
+    existing = table_path(base_dir, "obs_history")  # its largest id comes from the file footers
     path = posixpath.join(run_dir(spark, "obs_history"), "table")
     appended, _ = store.append_history(batch, existing, path)
     return appended

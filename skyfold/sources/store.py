@@ -65,6 +65,34 @@ def replace_snapshot(batch: DataFrame, current: DataFrame, root: str) -> tuple[D
     return written, WriteReport(path=path, inserted=int(obs.get["rows"]), removed=int(removed))
 
 
+def max_from_footers(spark: SparkSession, path: str, column: str) -> int | None:
+    """Largest value of an integer column of a Parquet table, read from file footers.
+
+    The read goes through the DataSource V2 Parquet scan with aggregate
+    pushdown, which answers ``MAX`` from row-group statistics instead of
+    scanning the column.  The two session settings are restored afterwards;
+    when footers lack statistics the column is scanned as usual.
+    """
+    saved = {k: spark.conf.get(k, None)
+             for k in ("spark.sql.sources.useV1SourceList", "spark.sql.parquet.aggregatePushdown")}
+    v1 = saved["spark.sql.sources.useV1SourceList"] or ""
+    try:
+        spark.conf.set("spark.sql.sources.useV1SourceList",
+                       ",".join(x for x in v1.split(",") if x.strip() != "parquet"))
+        spark.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        try:
+            return spark.read.parquet(path).agg(F.max(column)).first()[0]
+        except Exception:  # footers without statistics: scan the column below
+            pass
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    return spark.read.parquet(path).agg(F.max(column)).first()[0]
+
+
 def _next_ids(df: DataFrame, start_after: int, order_col: str) -> DataFrame:
     """Add ``record_id``: unique ids above ``start_after``, rising in ``order_col`` order per task.
 
@@ -76,13 +104,15 @@ def _next_ids(df: DataFrame, start_after: int, order_col: str) -> DataFrame:
     return placed.withColumn("record_id", F.lit(start_after + 1) + F.monotonically_increasing_id())
 
 
-def append_history(batch: DataFrame, existing: DataFrame | None, path: str,
+def append_history(batch: DataFrame, existing: DataFrame | str | None, path: str,
                    inserted_at: dt.datetime | None = None,
                    keep_note: bool = False) -> tuple[DataFrame, WriteReport]:
     """Append every batch row to the history at ``path``, repeats across runs kept.
 
     Each appended row gets a new ``record_id`` above every id in ``existing``
-    (the history as stored) and one insertion stamp for the whole run.  The
+    (the history as stored: a frame, or the path of its Parquet files, whose
+    largest id is then read from the file footers) and one insertion stamp
+    for the whole run.  The
     write is partitioned by ``obs_date``, the UTC date of observation.  An
     empty batch writes nothing.  Returns the appended rows as written.
     """
@@ -91,7 +121,9 @@ def append_history(batch: DataFrame, existing: DataFrame | None, path: str,
         return spark.createDataFrame([], schemas.OBS_HISTORY), WriteReport(path=None)
     stamp = inserted_at or dt.datetime.now(dt.timezone.utc)
     top = 0
-    if existing is not None:
+    if isinstance(existing, str):
+        top = max_from_footers(spark, existing, "record_id") or 0
+    elif existing is not None:
         top = existing.agg(F.max("record_id")).first()[0] or 0
     note = F.col("note") if keep_note else F.lit(None).cast("string")
     rows = batch.select(*schemas.OBSERVATION_COLUMNS, note.alias("note"))

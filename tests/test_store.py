@@ -100,3 +100,12 @@ def test_snapshot_documents_parse_back_to_the_rows(spark, sf001):
                 assert v is None or doc[k].startswith(v.strftime("%Y-%m-%d %H:%M:%S")) and doc[k].endswith("+00:00")
             else:
                 assert doc[k] == v
+
+
+def test_largest_id_from_footers(spark, sf001):
+    from skyfold.sources.tables import read_table, table_path
+    path = table_path(sf001, "obs_history")
+    before = spark.conf.get("spark.sql.sources.useV1SourceList")
+    assert store.max_from_footers(spark, path, "record_id") == \
+        read_table(spark, sf001, "obs_history").agg(F.max("record_id")).first()[0]
+    assert spark.conf.get("spark.sql.sources.useV1SourceList") == before
