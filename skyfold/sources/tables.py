@@ -49,3 +49,20 @@ def spread(df: DataFrame) -> DataFrame:
     if scanned >= cores:
         return df
     return df.repartition(cores)
+
+
+def read_records(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Load accumulated records of table ``name`` from ``path`` (Parquet, JSON lines or CSV).
+
+    The declared schema is always applied, so nothing is inferred; JSON and
+    CSV rows that do not fit it become nulls in the offending fields, as in
+    Spark's permissive mode.
+    """
+    reader = spark.read.schema(schemas.TABLES[name])
+    if fmt == "parquet":
+        return reader.parquet(path)
+    if fmt == "json":
+        return reader.option("mode", "PERMISSIVE").json(path)
+    if fmt == "csv":
+        return reader.option("header", "true").option("mode", "PERMISSIVE").csv(path)
+    raise ValueError(f"unsupported format {fmt!r}")

@@ -109,3 +109,13 @@ def test_largest_id_from_footers(spark, sf001):
     assert store.max_from_footers(spark, path, "record_id") == \
         read_table(spark, sf001, "obs_history").agg(F.max("record_id")).first()[0]
     assert spark.conf.get("spark.sql.sources.useV1SourceList") == before
+
+
+def test_records_load_the_same_from_json_lines(spark, sf0001, scratch_dir):
+    from skyfold.sources.tables import read_records, read_table
+    parquet = read_table(spark, sf0001, "observations")
+    target = os.path.join(scratch_dir, "obs_json")
+    parquet.write.json(target)
+    back = read_records(spark, target, "observations", "json")
+    assert back.schema == parquet.schema
+    assert back.exceptAll(parquet).count() == 0 and parquet.exceptAll(back).count() == 0
