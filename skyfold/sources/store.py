@@ -93,14 +93,18 @@ def max_from_footers(spark: SparkSession, path: str, column: str) -> int | None:
     return spark.read.parquet(path).agg(F.max(column)).first()[0]
 
 
-def _next_ids(df: DataFrame, start_after: int, order_col: str) -> DataFrame:
-    """Add ``record_id``: unique ids above ``start_after``, rising in ``order_col`` order per task.
-
-    Rows are hash-partitioned by ``order_col`` and sorted within each task,
-    so a recomputed task assigns the same ids.
+def _next_ids(df: DataFrame, start_after: int, order_cols: list[str]) -> DataFrame:
+    """Add ``record_id``: unique ids above ``start_after``, rising in ``order_cols`` order per task.
+
+    Rows are range-partitioned on ``order_cols`` (the range bounds are fixed
+    once per exchange, so a retried task receives the same rows) and sorted
+    within each task, so a recomputed task assigns the same ids.  With the
+    observation date first, each task holds a contiguous run of dates and a
+    date-partitioned write makes about one file per task and date, while a
+    date holding most of the batch is still split across tasks.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = df.repartition(n, order_col).sortWithinPartitions(order_col)
+    placed = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     return placed.withColumn("record_id", F.lit(start_after + 1) + F.monotonically_increasing_id())
 
 
@@ -126,12 +130,11 @@ def append_history(batch: DataFrame, existing: DataFrame | str | None, path: str
     elif existing is not None:
         top = existing.agg(F.max("record_id")).first()[0] or 0
     note = F.col("note") if keep_note else F.lit(None).cast("string")
-    rows = batch.select(*schemas.OBSERVATION_COLUMNS, note.alias("note"))
-    rows = _next_ids(rows, top, "obs_id")
+    rows = batch.select(*schemas.OBSERVATION_COLUMNS, note.alias("note"),
+                        utc_date("observed_at").alias("obs_date"))
+    rows = _next_ids(rows, top, ["obs_date", "obs_id"])
     rows = rows.select(*[F.col(c) for c in schemas.HISTORY_COLUMNS if c not in ("inserted_at",)],
-                       stamp_time(stamp).alias("inserted_at"),
-                       utc_date("observed_at").alias("obs_date"))
-    rows = rows.select(*schemas.HISTORY_COLUMNS, "obs_date")
+                       stamp_time(stamp).alias("inserted_at"), "obs_date")
     counted, obs = _count_while_writing(rows, "history_append")
     counted.write.mode("append").partitionBy("obs_date").parquet(path)
     run_rows = (spark.read.parquet(path).where(F.col("inserted_at") == stamp_time(stamp))
