@@ -11,7 +11,7 @@ from skyfold.operators import extremes as X
 from skyfold.operators import profile as P
 from skyfold.operators import summaries as S
 from skyfold.schemas import MEASURES
-from skyfold.session import configure
+from skyfold.session import configure, shared_dir
 from skyfold.sources.tables import read_table
 
 
@@ -25,6 +25,18 @@ def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.clean_observations(raw_observations(spark, base_dir))
 
 
+def cleaned_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cleaned batch, checkpointed for jobs that read it more than once.
+
+    Those jobs (a bound check, then the statistic, then a join back) would
+    otherwise repeat the cleaning and its deduplication shuffle on every
+    pass; the checkpoint writes the cleaned rows once to the shared
+    checkpoint folder and every pass reads them from there.
+    """
+    shared_dir(spark)
+    return cleaned(spark, base_dir).checkpoint(eager=True)
+
+
 def clean_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned observations: complete, typed, labelled and free of repeated records."""
     return cleaned(spark, base_dir)
@@ -57,7 +69,7 @@ def describe_all_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def describe_humidity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Descriptive statistics of cleaned humidity."""
-    return P.describe_column(cleaned(spark, base_dir), "humidity")
+    return P.describe_column(cleaned_once(spark, base_dir), "humidity")
 
 
 def city_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,7 +109,7 @@ def group_mean_ci(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def group_mean_bootstrap_ci(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean per city and measure with a 95% percentile-bootstrap interval (1,000 resamples)."""
-    return D.group_mean_bootstrap_ci(cleaned(spark, base_dir))
+    return D.group_mean_bootstrap_ci(cleaned_once(spark, base_dir))
 
 
 def observation_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,22 +129,22 @@ def wind_pressure_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def temperature_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned temperatures in five equal-width bins."""
-    return D.histogram(cleaned(spark, base_dir), "temp", 5)
+    return D.histogram(cleaned_once(spark, base_dir), "temp", 5)
 
 
 def temperature_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kernel density of cleaned temperatures on 200 points, in histogram counts."""
-    return D.density_curve(cleaned(spark, base_dir), "temp", 200, 5)
+    return D.density_curve(cleaned_once(spark, base_dir), "temp", 200, 5)
 
 
 def band_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-plot numbers of temperature per band, coldest band first."""
-    return D.box_stats(cleaned(spark, base_dir)).orderBy("band_order")
+    return D.box_stats(cleaned_once(spark, base_dir)).orderBy("band_order")
 
 
 def band_box_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned rows outside their band's whiskers."""
-    return D.box_outliers(cleaned(spark, base_dir))
+    return D.box_outliers(cleaned_once(spark, base_dir))
 
 
 def scatter_points(spark: SparkSession, base_dir: str) -> DataFrame:
