@@ -52,3 +52,12 @@ def test_exact_quantiles_equal_pandas(spark, limit):
     m = got.merge(exp, on=["g", "p"], how="outer")
     assert len(m) == len(exp) and m["q"].notna().all()
     assert np.allclose(m["q"], m["e"], rtol=0, atol=1e-12)
+
+
+def test_a_hot_group_is_split_across_slices(spark):
+    from skyfold.operators.ordering import _slices
+    df, _ = skewed(spark, n=6000)
+    sliced = _slices(df.where(F.col("v").isNotNull()), [F.col("g"), F.col("v"), F.col("id")], 8)
+    per_slice = {r["__slice"]: r["count"] for r in sliced.where(F.col("g") == "hot").groupBy("__slice").count().collect()}
+    hot_rows = sum(per_slice.values())
+    assert len(per_slice) >= 3 and max(per_slice.values()) < 0.6 * hot_rows
