@@ -73,3 +73,8 @@ def monitor_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted monitor polls as monitor-log rows: what the readings stream appends, in one batch."""
     accepted, _ = PL.ingest_readings(responses(spark, base_dir))
     return PL.reading_rows(accepted)
+
+
+def location_fetch_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per location: batch runs that succeeded, failed for good or ran out of attempts."""
+    return FL.location_fetch_health(responses(spark, base_dir))
