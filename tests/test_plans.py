@@ -4,17 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from skyfold.plans import fetches, history, monitor, observations, snapshot
+from skyfold.plans import monitor, observations
+from skyfold.plans.catalog import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 USES_PYTHON = {"group_mean_bootstrap_ci"}
-JOBS = {name: getattr(mod, name) for mod in (observations, snapshot, history, monitor, fetches)
-        for name in dir(mod)
-        if not name.startswith("_") and callable(getattr(mod, name))
-        and getattr(getattr(mod, name), "__module__", "") == mod.__name__
-        and name not in ("raw_observations", "cleaned", "snapshot", "history", "analysed_history", "daytime",
-                         "readings", "responses", "replace_snapshot", "update_snapshot_note", "append_history",
-                         "backfill_history_if_empty")}
+WRITERS = {"replace_snapshot", "update_snapshot_note", "append_history", "backfill_history_if_empty"}
+JOBS = {name: fn for name, fn in jobs().items() if name not in WRITERS}
 
 
 def plan_text(df) -> str:
