@@ -70,25 +70,29 @@ def parse_payloads(responses: DataFrame, spec: PayloadSpec = OBSERVATION_SPEC,
     v = F.try_parse_json(body)
     # Parsed once; the object test reads the parsed value, not a second parse.
     is_object = F.col("__v").isNotNull() & F.col("__starts_object")
+    texts = {"city": NAME_PATH, **{m: MEASURE_PATHS[m] for m in spec.measures},
+             "description": DESCRIPTION_PATH, "observed_at": TIME_PATH}
+    # Each path is read once as text.  A value proves its path exists, so the
+    # presence probe (absent and JSON null differ) only runs when it is null.
     present = F.lit(True)
-    for path in spec.required_paths:
-        present = present & _present(F.col("__v"), path)
+    for name, path in texts.items():
+        if path in spec.required_paths:
+            present = present & (F.col(f"__t_{name}").isNotNull() | _present(F.col("__v"), path))
     reason = (F.when(F.col("__missing"), F.lit("no_body"))
                .when(~F.col("__obj"), F.lit("not_json"))
                .when(~present, F.lit("missing_path")))
-    fields = {m: to_number(_text_at(F.col("__v"), MEASURE_PATHS[m])) for m in spec.measures}
     record = F.struct(*[F.col(k) for k in keep], reason.alias("reason"),
-                      _text_at(F.col("__v"), NAME_PATH).alias("city"),
-                      *[c.alias(m) for m, c in fields.items()],
-                      _text_at(F.col("__v"), DESCRIPTION_PATH).alias("description"),
-                      epoch_seconds_to_timestamp(
-                          to_number(_text_at(F.col("__v"), TIME_PATH))).alias("observed_at"))
+                      F.col("__t_city").alias("city"),
+                      *[to_number(F.col(f"__t_{m}")).alias(m) for m in spec.measures],
+                      F.col("__t_description").alias("description"),
+                      epoch_seconds_to_timestamp(to_number(F.col("__t_observed_at"))).alias("observed_at"))
     # The record comes out of a generator: filters on its fields (accepted or
     # rejected) stay above it instead of being pushed into the scan, where
     # they would parse every body a second time.
     return (responses.select(*keep, v.alias("__v"), body.rlike(r"^\s*\{").alias("__starts_object"),
                              body.isNull().alias("__missing"))
                      .withColumn("__obj", is_object)
+                     .withColumns({f"__t_{name}": _text_at(F.col("__v"), path) for name, path in texts.items()})
                      .select(F.inline(F.array(record))))
 
 
