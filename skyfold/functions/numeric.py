@@ -35,7 +35,17 @@ def to_number(c, data_type: T.DataType | None = None) -> Column:
         return nan_to_null(c.cast(T.DoubleType()))
     if data_type is not None and isinstance(data_type, T.NumericType):
         return c.cast(T.DoubleType())
-    text = F.regexp_replace(c.cast(T.StringType()), r"^\s+|\s+$", "")
+    return number_from_trimmed(trim_white_space(c))
+
+
+def trim_white_space(c) -> Column:
+    """Text with leading and trailing white space removed."""
+    return F.regexp_replace(_col(c).cast(T.StringType()), r"^\s+|\s+$", "")
+
+
+def number_from_trimmed(text) -> Column:
+    """The number a trimmed text reads as, or null when it is not a decimal number."""
+    text = _col(text)
     return F.when(text.rlike(NUMBER_PATTERN), text.cast(T.DoubleType()))
 
 

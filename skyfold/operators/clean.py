@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyfold.functions import temperature_band, to_number, weekday_name
+from skyfold.functions.numeric import number_from_trimmed, trim_white_space
 from skyfold.functions.clock import WEEKDAY_NAMES_ES
 from skyfold.schemas import MEASURES
 
@@ -33,9 +34,18 @@ def drop_incomplete(df: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
 
 
 def coerce_measures(df: DataFrame, measures=MEASURES) -> DataFrame:
-    """Make every measure a double; unreadable text and NaN become null, no row is dropped."""
+    """Make every measure a double; unreadable text and NaN become null, no row is dropped.
+
+    Text measures are trimmed once into a column that the number test and the
+    cast both read, instead of running the trimming expression twice per value.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
-    return df.withColumns({m: to_number(m, types[m]) for m in measures if m in types})
+    texts = [m for m in measures if isinstance(types.get(m), T.StringType)]
+    trimmed = df.withColumns({f"__trim_{m}": trim_white_space(m) for m in texts})
+    coerced = trimmed.withColumns({
+        m: number_from_trimmed(f"__trim_{m}") if m in texts else to_number(m, types[m])
+        for m in measures if m in types})
+    return coerced.drop(*[f"__trim_{m}" for m in texts])
 
 
 def drop_unparsed(df: DataFrame, column: str = "temp") -> DataFrame:
