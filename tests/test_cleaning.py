@@ -141,3 +141,16 @@ def test_describe_all_approx_within_tolerance(spark, sf001):
         e, a = exact[(c, "unique")].num_value, approx[(c, "unique")].num_value
         assert abs(a - e) <= 0.05 * e
         assert approx[(c, "freq")].num_value == exact[(c, "freq")].num_value
+
+
+def test_profiles_of_an_empty_batch(spark):
+    empty = spark.createDataFrame([], schemas.OBSERVATIONS)
+    rows = {(r.column_name, r.statistic): r for r in P.describe_all(empty).collect()}
+    assert rows[("feels_like", "count")].num_value == 0 and rows[("feels_like", "mean")].num_value is None
+    assert rows[("city", "unique")].num_value == 0 and rows[("city", "top")].text_value is None
+    assert rows[("observed_at", "count")].num_value == 0 and rows[("observed_at", "max")].time_value is None
+    assert {r.stage: r.rows for r in P.cleaning_audit(empty).collect()} == {
+        "input": 0, "required": 0, "parsed": 0, "deduplicated": 0}
+    assert P.duplicate_count(C.parsed_observations(empty)).first().duplicates == 0
+    assert C.clean_observations(empty).count() == 0
+    assert S.city_summary(C.clean_observations(empty)).count() == 0
