@@ -49,3 +49,25 @@ def sorted_projection(history: DataFrame) -> DataFrame:
     cols = history.select("record_id", "city", "temp", "humidity", "observed_at")
     ranked = positions(cols, [], [F.col("observed_at").asc_nulls_first(), F.col("record_id")])
     return ranked.select("pos", "record_id", "city", "temp", "humidity", "observed_at")
+
+
+def snapshot_freshness(snapshot: DataFrame, history: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per snapshot city: its snapshot time against the latest history and monitor observations.
+
+    Each table is reduced to one row per city before the joins, so the joins
+    never see more rows than there are cities.  The lags are in hours,
+    positive when the snapshot is older; null when either time is missing.
+    """
+    def latest(df: DataFrame, name: str) -> DataFrame:
+        return (df.where(F.col("city").isNotNull()).groupBy("city")
+                  .agg(F.max("observed_at").alias(name)))
+
+    hours = lambda later, earlier: (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(3.6e9)
+    snap = snapshot.where(F.col("city").isNotNull()).groupBy("city").agg(
+        F.count(F.lit(1)).alias("snapshot_rows"), F.max("observed_at").alias("snapshot_observed_at"))
+    out = (snap.join(latest(history, "history_observed_at"), "city", "left")
+               .join(latest(readings, "readings_observed_at"), "city", "left"))
+    return out.select("city", "snapshot_rows", "snapshot_observed_at", "history_observed_at",
+                      "readings_observed_at",
+                      hours(F.col("history_observed_at"), F.col("snapshot_observed_at")).alias("history_lag_hours"),
+                      hours(F.col("readings_observed_at"), F.col("snapshot_observed_at")).alias("readings_lag_hours"))

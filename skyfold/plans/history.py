@@ -102,3 +102,10 @@ def late_history_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def history_daily_city_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily per-city summary over history, each observation counted once."""
     return H.daily_city_summary(history(spark, base_dir))
+
+
+def snapshot_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per snapshot city: how far its snapshot lags the latest history and monitor observations."""
+    configure(spark)
+    return H.snapshot_freshness(read_table(spark, base_dir, "obs_snapshot"), history(spark, base_dir),
+                                read_table(spark, base_dir, "readings"))
