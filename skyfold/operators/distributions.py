@@ -245,7 +245,7 @@ def group_mean_bootstrap_ci(df: DataFrame, key: str = "city",
     # into one task; the resampling is CPU-bound, so deal the groups out
     # explicitly (round-robin: a hash on the group keys would equal the
     # aggregate's own partitioning and be dropped as redundant).
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = spark.sparkContext.defaultParallelism  # CPU-bound: one task per core
     small = counted
     if widest > distinct_limit:
         small = counted.join(sizes.where(F.col("k") <= distinct_limit).select("g", "measure"), ["g", "measure"])

@@ -137,6 +137,14 @@ def _fetch_partitions(transport_factory, policy: RetryPolicy, run_id: int, sourc
     return run
 
 
+def _cores(spark) -> int:
+    """Cores of the cluster (the default number of concurrent fetch tasks)."""
+    try:
+        return max(1, spark.sparkContext.defaultParallelism)
+    except Exception:  # Spark Connect
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def fetch_with_retry(keys: DataFrame, transport_factory, run_id: int | None = None, source: str = "batch",
                      policy: RetryPolicy = BATCH_POLICY, parallelism: int | None = None,
                      sleep: Callable[[float], None] = time.sleep,
@@ -151,8 +159,9 @@ def fetch_with_retry(keys: DataFrame, transport_factory, run_id: int | None = No
     key columns are passed to the transport, which is how a replayed
     transport receives its scripted answers.
     """
-    ship_package(keys.sparkSession)
-    n = parallelism or max(1, int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spark = keys.sparkSession
+    ship_package(spark)
+    n = parallelism or _cores(spark)
     # Round-robin: a hash on location_id could match the keys' existing
     # partitioning, be dropped, and leave one task fetching everything.
     spread = keys.repartition(n)

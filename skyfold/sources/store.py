@@ -103,8 +103,9 @@ def _next_ids(df: DataFrame, start_after: int, order_cols: list[str]) -> DataFra
     date-partitioned write makes about one file per task and date, while a
     date holding most of the batch is still split across tasks.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    # No explicit count: adaptive execution may merge neighbouring ranges of a
+    # small batch; the merged layout is fixed for the stage, so ids stay stable.
+    placed = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
     return placed.withColumn("record_id", F.lit(start_after + 1) + F.monotonically_increasing_id())
 
 

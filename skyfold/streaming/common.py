@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +12,49 @@ from pyspark.sql import types as T
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, checkpointed) unless a store is configured.
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Apply ``settings`` to the session for the duration of the block, then restore them.
+
+    A streaming query keeps the settings it was started with, so starting it
+    inside the block scopes them to that query.
+    """
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def dedup_state_settings(spark: SparkSession) -> dict[str, str]:
+    """RocksDB for deduplication state (on local disk, checkpointed) unless a store is configured.
 
     Deduplication keys grow with the data, so they must not live on the JVM heap.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB)
+        return {key: ROCKSDB}
+    return {}
+
+
+def fresh_stream_settings(spark: SparkSession) -> dict[str, str]:
+    """State partitions for a stream started on a new checkpoint: one per core of the cluster.
+
+    The count is fixed in the checkpoint at the first start; the session's
+    shuffle-partition setting is sized for batch shuffles, not for state.
+    """
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:  # Spark Connect: keep the session's setting
+        return {}
+    return {"spark.sql.shuffle.partitions": str(max(1, cores))}
 
 
 def table_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from skyfold import schemas
 from skyfold.session import configure, run_dir
 from skyfold.sources import payloads as PL
-from skyfold.streaming.common import (read_batches, run_until_done, table_stream, use_rocksdb_state,
-                                      write_batch)
+from skyfold.streaming.common import (dedup_state_settings, fresh_stream_settings, read_batches,
+                                      run_until_done, session_settings, table_stream, write_batch)
 
 REJECT_SCHEMA = schemas.PAYLOAD_REJECT
 READING_REJECT_COLUMNS = ("response_id", "run_id", "reason")
@@ -35,13 +35,14 @@ def _start(parsed: DataFrame, accepted_rows, rejected_rows, out_dir: str, quaran
 
     writer = parsed.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "30 seconds")
-    return writer.start()
+    spark = parsed.sparkSession
+    with session_settings(spark, dedup_state_settings(spark)):
+        return writer.start()
 
 
 def start_payload_ingest(responses: DataFrame, out_dir: str, quarantine_dir: str, checkpoint_dir: str,
                          available_now: bool = True, processing_time: str | None = None):
     """Start the observation ingest over a stream of landed responses; returns the streaming query."""
-    use_rocksdb_state(responses.sparkSession)
     keep = ("response_id", "location_id", "run_id", "source", "requested_name")
     parsed = PL.parse_payloads(PL.successful_fetches(responses), PL.OBSERVATION_SPEC, keep)
     parsed = parsed.dropDuplicates(["response_id"])
@@ -53,7 +54,6 @@ def start_payload_ingest(responses: DataFrame, out_dir: str, quarantine_dir: str
 def start_readings_ingest(responses: DataFrame, out_dir: str, quarantine_dir: str, checkpoint_dir: str,
                           available_now: bool = True, processing_time: str | None = None):
     """Start the monitor-log append over a stream of landed responses; returns the streaming query."""
-    use_rocksdb_state(responses.sparkSession)
     keep = ("response_id", "run_id", "fetched_at")
     parsed = PL.parse_payloads(PL.successful_fetches(responses, "monitor"), PL.READING_SPEC, keep)
     parsed = parsed.dropDuplicates(["response_id"])
@@ -72,7 +72,9 @@ def ingest_payloads_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     out, quarantine, checkpoint = _folders(spark, "ingest_payloads_stream")
     stream = table_stream(spark, base_dir, schemas.RESPONSES, "responses.parquet", 1)
-    run_until_done(start_payload_ingest(stream, out, quarantine, checkpoint))
+    with session_settings(spark, fresh_stream_settings(spark)):
+        query = start_payload_ingest(stream, out, quarantine, checkpoint)
+    run_until_done(query)
     return read_batches(spark, out, schemas.OBSERVATION)
 
 
@@ -81,5 +83,7 @@ def append_readings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     out, quarantine, checkpoint = _folders(spark, "append_readings_stream")
     stream = table_stream(spark, base_dir, schemas.RESPONSES, "responses.parquet", 1)
-    run_until_done(start_readings_ingest(stream, out, quarantine, checkpoint))
+    with session_settings(spark, fresh_stream_settings(spark)):
+        query = start_readings_ingest(stream, out, quarantine, checkpoint)
+    run_until_done(query)
     return read_batches(spark, out, schemas.READINGS)
