@@ -78,3 +78,10 @@ def monitor_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 def location_fetch_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per location: batch runs that succeeded, failed for good or ran out of attempts."""
     return FL.location_fetch_health(responses(spark, base_dir))
+
+
+def metric_city_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Temperature and humidity statistics per city over the unit-normalised ingested observations."""
+    from skyfold.operators.summaries import city_summary
+    metric = metric_observations(spark, base_dir)
+    return city_summary(metric.where(F.col("city").isNotNull() & F.col("temp").isNotNull()))
