@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.llm import language, packing
+from skyfold.llm.near_copies import near_copy_classes
 from skyfold.sources.tables import table_path
 
 
@@ -38,3 +39,9 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
     return packing.pack_documents(read(spark, base_dir, "documents"), tokenizer_file())
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class of near copies of every document; the smallest id of a class is the one to keep."""
+    classes = near_copy_classes(read(spark, base_dir, "documents"))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
