@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.llm import language, packing
+from skyfold.llm import language, lines, packing
+from skyfold.llm.credentials import scan
 from skyfold.llm.near_copies import near_copy_classes
 from skyfold.sources.tables import table_path
 
@@ -45,3 +46,13 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class of near copies of every document; the smallest id of a class is the one to keep."""
     classes = near_copy_classes(read(spark, base_dir, "documents"))
     return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def credentials(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credentials in the texts of all documents."""
+    return scan(read(spark, base_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of all documents that repeat an earlier line, with that line."""
+    return lines.repeated_lines(read(spark, base_dir, "documents"))
