@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.llm import language, lines, packing
+from skyfold.llm import language, lines, packing, vectors
 from skyfold.llm.credentials import scan
+from skyfold.llm.embedding_copies import embedding_copies as copies_among
 from skyfold.llm.near_copies import near_copy_classes
 from skyfold.sources.tables import table_path
 
@@ -56,3 +57,14 @@ def credentials(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines of all documents that repeat an earlier line, with that line."""
     return lines.repeated_lines(read(spark, base_dir, "documents"))
+
+
+def embedding_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and component of every embedding among those with its label."""
+    return copies_among(read(spark, base_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    rows = vectors.usable(read(spark, base_dir, "embeddings"))
+    return vectors.nearest(rows.where("vec_id % 50 = 0"), rows, 5)
