@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.llm import language, lines, packing, vectors
+from skyfold.llm import curves, language, lines, packing, transducer, vectors
 from skyfold.llm.credentials import scan
 from skyfold.llm.embedding_copies import embedding_copies as copies_among
 from skyfold.llm.near_copies import near_copy_classes
@@ -67,4 +67,10 @@ def embedding_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     rows = vectors.usable(read(spark, base_dir, "embeddings"))
-    return vectors.nearest(rows.where("vec_id % 50 = 0"), rows, 5)
+    return curves.search(rows.where("vec_id % 50 = 0"), rows, 5)
+
+
+def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its text again."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return transducer.encode_documents(read(spark, base_dir, "documents"), transducer.compile_model(path))

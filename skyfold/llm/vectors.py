@@ -46,9 +46,12 @@ def blocks(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
             .select(*keys, F.col("part").alias(f"{name}_part"), F.col("rows.vec_id").alias(f"{name}_ids"), F.flatten("rows.vector").alias(f"{name}_vectors")))
 
 
-def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
+def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, keys: list[str] | None = None) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest cosine for each query, ties to the smaller id.
 
+    With ``keys``, only rows that agree in those columns are compared; a
+    query or vector may then occur under several keys.
+
     Blocks of queries meet blocks of vectors in matrix products; only the
     best ``k`` of each block go on.  Exact for any data.  Vectors of another
     length than the query's aren't compared.
@@ -71,11 +74,12 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
                 yield pd.DataFrame({"query_id": np.asarray(row.q_ids)[at], "vec_id": ids[other], "score": score})[rank < k]
 
     width = F.size("vector").alias("width")
-    left = blocks(queries.select("*", width), ["width"], "q")
-    right = blocks(vectors.select("*", width), ["width"], "c")
+    keys = ["width", *(keys or [])]
+    left = blocks(queries.select("*", width), keys, "q")
+    right = blocks(vectors.select("*", width), keys, "c")
     spark = queries.sparkSession
-    found = (left.join(right, "width").repartition(spark.sparkContext.defaultParallelism * 2)
+    found = (left.join(right, keys).repartition(spark.sparkContext.defaultParallelism * 2)
              .mapInPandas(best, "query_id long, vec_id long, score double"))
-    top = found.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("key"), "vec_id", "score"))).alias("all"))
+    top = found.groupBy("query_id").agg(F.sort_array(F.collect_set(F.struct((-F.col("score")).alias("key"), "vec_id", "score"))).alias("all"))
     return (top.select("query_id", F.posexplode(F.slice("all", 1, k)).alias("rank", "n"))
             .select("query_id", (F.col("rank") + 1).alias("rank"), "n.vec_id", "n.score"))
