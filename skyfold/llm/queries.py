@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.llm import curves, language, lines, packing, transducer, vectors
+from skyfold.llm import backoff, curves, language, lines, packing, transducer, vectors
 from skyfold.llm.credentials import scan
 from skyfold.llm.embedding_copies import embedding_copies as copies_among
 from skyfold.llm.near_copies import near_copy_classes
@@ -74,3 +74,10 @@ def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text again."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return transducer.encode_documents(read(spark, base_dir, "documents"), transducer.compile_model(path))
+
+
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document under a backoff model learnt from six sevenths of them."""
+    docs = read(spark, base_dir, "documents").withColumn("learn", ~held_out(7))
+    scores = backoff.score_texts(docs)
+    return scores.select("doc_id", held_out(7).alias("held_out"), *scores.columns[1:])
