@@ -102,7 +102,7 @@ def _open(row) -> Chunk:
     return Chunk(words, place, before, pairs, pair, text, np.asarray(row.learn, bool)[text])
 
 
-def _parts(keys: np.ndarray, bits: int) -> np.ndarray:
+def parts(keys: np.ndarray, bits: int) -> np.ndarray:
     """Where each of ``2 ** bits`` parts begins in sorted hashes."""
     limits = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits) if bits else np.zeros(0, np.uint64)
     return np.concatenate([[0], np.searchsorted(keys, limits), [len(keys)]])
@@ -116,7 +116,7 @@ def _asks(bits: int):
                 c = _open(row)
                 for kind, keys, at in (("word", c.words, c.place), ("pair", c.pairs, c.pair)):
                     counts = np.bincount(at[c.learn], minlength=len(keys)).astype(np.uint32)
-                    limits = _parts(keys, bits)
+                    limits = parts(keys, bits)
                     yield pd.DataFrame([(kind, n, row.chunk, squeeze(keys[a:b]), squeeze(counts[a:b]))
                                         for n, (a, b) in enumerate(zip(limits[:-1], limits[1:], strict=True))],
                                        columns=["kind", "part", "chunk", "keys", "counts"])
@@ -193,7 +193,7 @@ def _scores(totals: dict[str, list[int]], lost: float, bits: int):
                 # Texts that need a context's weight; a context never seen leaves the word's own share.
                 asks = np.flatnonzero(~known & (count[c.before] > 0))
                 used = np.unique(context)
-                limits, wanted = _parts(c.words, bits), c.before[asks]
+                limits, wanted = parts(c.words, bits), c.before[asks]
                 order = np.argsort(wanted, kind="stable")
                 asks, wanted = asks[order], wanted[order]
                 for part, (a, b) in enumerate(zip(limits[:-1], limits[1:], strict=True)):

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.llm import backoff, curves, language, lines, packing, transducer, vectors
+from skyfold.llm import backoff, curves, language, lines, packing, passages, transducer, vectors
 from skyfold.llm.credentials import scan
 from skyfold.llm.embedding_copies import embedding_copies as copies_among
 from skyfold.llm.near_copies import near_copy_classes
@@ -81,3 +81,8 @@ def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read(spark, base_dir, "documents").withColumn("learn", ~held_out(7))
     scores = backoff.score_texts(docs)
     return scores.select("doc_id", held_out(7).alias("held_out"), *scores.columns[1:])
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words or more of any document that repeat an earlier document."""
+    return passages.repeated_passages(read(spark, base_dir, "documents"))
