@@ -37,7 +37,7 @@ def squeeze(values: np.ndarray) -> bytes:
     """An array as compressed bytes; sorted 64-bit values are stored as differences."""
     if values.dtype == np.uint64:
         values = np.diff(values, prepend=np.uint64(0))
-    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
     return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
