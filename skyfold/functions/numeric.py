@@ -66,10 +66,13 @@ def mean_half_even(c, digits: int = 2) -> Column:
     Values are summed as decimals (six places), so the sum does not depend on
     the order in which partial sums meet; ``sum · 10^d / n`` is then a single
     correctly rounded division, so a mean lying exactly on a half is
-    recognised as one and goes to the even neighbour.
+    recognised as one and goes to the even neighbour.  NaN counts as missing.
+    A group with a value too large for such a sum gets its plain mean, rounded.
     """
-    c = _col(c)
+    c = F.nanvl(_col(c).cast(T.DoubleType()), F.lit(None))
     scale = 10 ** digits
-    total = F.sum(c.cast(T.DecimalType(20, 6)))
+    fits = F.abs(c) < 1e13
+    total = F.sum(F.when(fits, c).cast(T.DecimalType(20, 6)))
     scaled = (total * F.lit(scale)).cast(T.DoubleType())
-    return F.rint(F.try_divide(scaled, F.count(c).cast(T.DoubleType()))) / F.lit(float(scale))
+    exact = F.rint(F.try_divide(scaled, F.count(c).cast(T.DoubleType()))) / F.lit(float(scale))
+    return F.when(F.coalesce(F.bool_and(fits), F.lit(True)), exact).otherwise(round_half_even(F.avg(c), digits))

@@ -132,10 +132,11 @@ def describe_all(df: DataFrame, approx: bool = False, accuracy: int = 10000,
     # Means of epoch microseconds come from an exact decimal sum: a double sum
     # of values near 1.7e15 loses whole microseconds once it passes 2^53.
     time_names = F.array(*[F.lit(c) for c in times]) if times else F.array().cast("array<string>")
-    exact_mean = F.avg(F.col("v").cast("decimal(20,0)")).cast("double")
+    is_time = F.array_contains(time_names, F.col("column_name"))
+    exact_mean = F.avg(F.when(is_time, F.col("v")).cast("decimal(20,0)")).cast("double")
     moments = long.groupBy("column_name").agg(
         F.count("v").alias("count"),
-        F.when(F.array_contains(time_names, F.col("column_name")), exact_mean)
+        F.when(is_time, exact_mean)
          .otherwise(F.avg("v")).alias("mean"),
         F.stddev_samp("v").alias("std"), F.min("v").alias("min"), F.max("v").alias("max"))
     if approx:

@@ -33,18 +33,18 @@ def analysed_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return seeded
 
 
-def _clocked(spark: SparkSession, base_dir: str) -> DataFrame:
-    cols = analysed_history(spark, base_dir).select("record_id", "city", "temp", "humidity", "observed_at")
+def _clocked(rows: DataFrame) -> DataFrame:
+    cols = rows.select("record_id", "city", "temp", "humidity", "observed_at")
     return T.with_clock_fields(cols)
 
 
 def daytime(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.daytime_or_all(_clocked(spark, base_dir))
+    return T.daytime_or_all(_clocked(history(spark, base_dir)))
 
 
 def hour_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """History rows per UTC and per local hour, before the daytime filter."""
-    return T.hour_distribution(_clocked(spark, base_dir))
+    return T.hour_distribution(_clocked(history(spark, base_dir)))
 
 
 def daytime_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,8 +54,8 @@ def daytime_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daytime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-city temperature and humidity mean, min and max over daytime history rows."""
-    return T.daytime_summary(daytime(spark, base_dir))
+    """Per-city temperature and humidity mean, min and max over daytime history rows; seeds an empty history."""
+    return T.daytime_summary(T.daytime_or_all(_clocked(analysed_history(spark, base_dir))))
 
 
 def daytime_extremes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ without a socket, and the API key never enters a row or an error text.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import socket
 import time
@@ -82,8 +83,9 @@ def fetch_key(request: dict, transport: Callable[[dict, int], FetchResult], poli
 
 
 def response_id(run_id: int, location_id: int, attempt: int) -> int:
-    """Deterministic id of an attempt: unique while run_id < 2^31 and location_id < 2^28."""
-    return ((run_id & 0x7FFFFFFF) << 32) | ((location_id & 0x0FFFFFFF) << 4) | (attempt & 0xF)
+    """Deterministic id of an attempt: 63 bits of a hash of all three whole numbers."""
+    digest = hashlib.blake2b(f"{run_id}/{location_id}/{attempt}".encode(), digest_size=8).digest()
+    return int.from_bytes(digest, "big") >> 1
 
 
 def http_transport(endpoint: str, api_key: str | None = None, timeout: float = 15.0,

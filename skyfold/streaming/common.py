@@ -5,10 +5,13 @@ from __future__ import annotations
 import posixpath
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyfold.sources.tables import table_path
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -68,6 +71,15 @@ def table_stream(spark: SparkSession, folder: str, schema: T.StructType, file_gl
     return reader.parquet(folder)
 
 
+def stored_table_stream(spark: SparkSession, base_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """A stream of stored table ``name``, which is one Parquet file or a folder that files are appended to."""
+    path = table_path(base_dir, name)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop).isDirectory():
+        return table_stream(spark, path, schema)
+    return table_stream(spark, base_dir, schema, f"{name}.parquet")
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch under ``root/batch=<id>``, replacing an earlier try of the same batch."""
     df.write.mode("overwrite").parquet(posixpath.join(root, f"batch={batch_id}"))
@@ -77,8 +89,10 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     """Every micro-batch written under ``root`` (an empty frame when none was)."""
     try:
         df = spark.read.schema(schema).parquet(root)
-    except Exception:  # no batch folder yet
-        return spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # no batch was written
     return df.select(*[f.name for f in schema.fields])
 
 

@@ -17,7 +17,7 @@ from skyfold import schemas
 from skyfold.session import configure, run_dir
 from skyfold.sources import payloads as PL
 from skyfold.streaming.common import (dedup_state_settings, fresh_stream_settings, read_batches,
-                                      run_until_done, session_settings, table_stream, write_batch)
+                                      run_until_done, session_settings, stored_table_stream, write_batch)
 
 REJECT_SCHEMA = schemas.PAYLOAD_REJECT
 READING_REJECT_COLUMNS = ("response_id", "run_id", "reason")
@@ -71,7 +71,7 @@ def ingest_payloads_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the observation ingest over the landed responses until caught up; return the observations."""
     configure(spark)
     out, quarantine, checkpoint = _folders(spark, "ingest_payloads_stream")
-    stream = table_stream(spark, base_dir, schemas.RESPONSES, "responses.parquet", 1)
+    stream = stored_table_stream(spark, base_dir, "responses", schemas.RESPONSES)
     with session_settings(spark, fresh_stream_settings(spark)):
         query = start_payload_ingest(stream, out, quarantine, checkpoint)
     run_until_done(query)
@@ -82,7 +82,7 @@ def append_readings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the monitor-log append over the landed responses until caught up; return the readings."""
     configure(spark)
     out, quarantine, checkpoint = _folders(spark, "append_readings_stream")
-    stream = table_stream(spark, base_dir, schemas.RESPONSES, "responses.parquet", 1)
+    stream = stored_table_stream(spark, base_dir, "responses", schemas.RESPONSES)
     with session_settings(spark, fresh_stream_settings(spark)):
         query = start_readings_ingest(stream, out, quarantine, checkpoint)
     run_until_done(query)

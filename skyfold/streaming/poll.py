@@ -65,7 +65,8 @@ def run_poll_stream(runs: DataFrame, transport_factory, landing_dir: str, checkp
     try:
         while query.isActive and not state["done"]:
             if timeout_seconds is not None and time.monotonic() - started > timeout_seconds:
-                break
+                raise TimeoutError(f"polling stopped after {timeout_seconds} seconds with polls still to come; "
+                                   "a new start with the same checkpoint folder goes on with them")
             query.awaitTermination(0.2)
     finally:
         query.stop()

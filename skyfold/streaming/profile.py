@@ -18,7 +18,7 @@ from skyfold import schemas
 from skyfold.operators.monitor import hourly_profile
 from skyfold.session import configure, run_dir
 from skyfold.streaming.common import (fresh_stream_settings, latest_batch, run_until_done, session_settings,
-                                      table_stream, write_batch)
+                                      stored_table_stream, write_batch)
 
 PROFILE_SCHEMA = T.StructType([
     T.StructField("hour", T.IntegerType()), T.StructField("temp_mean", T.DoubleType()),
@@ -50,7 +50,7 @@ def hourly_profile_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     root = run_dir(spark, "hourly_profile_stream")
     out, checkpoint = posixpath.join(root, "profile"), posixpath.join(root, "checkpoint")
-    stream = table_stream(spark, base_dir, schemas.READINGS, "readings.parquet", 1)
+    stream = stored_table_stream(spark, base_dir, "readings", schemas.READINGS)
     with session_settings(spark, fresh_stream_settings(spark)):
         query = start_hourly_profile(stream, out, checkpoint)
     run_until_done(query)
