@@ -9,11 +9,12 @@ passed on as literals; everything else is a distributed aggregate.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfold.functions.labels import TEMP_BAND_LABELS, band_order
@@ -84,29 +85,32 @@ def box_stats(df: DataFrame, group: str = "temp_band", column: str = "temp",
     Whiskers are the furthest values within ``whisker`` IQRs of the box;
     values beyond them are outliers.  Quartiles are exact (interpolated).
     """
-    fences = _fences(df, group, column, whisker)
     v = F.col(column)
+    # A few thousand counted values stand for all rows from here on.
+    counted = df.where(v.isNotNull()).groupBy(group, column).agg(F.count(F.lit(1)).alias("rows"))
     inside = (v >= F.col("low_fence")) & (v <= F.col("high_fence"))
-    joined = df.select(group, column).where(v.isNotNull()).join(fences, group, "inner")
     # The quartiles ride along as grouping keys (one value per group), so they
     # are computed once and need no second join.
-    per = joined.groupBy(group, "q1", "median", "q3").agg(
-        F.count(F.lit(1)).alias("n"),
+    per = counted.join(_fences(df, group, column, whisker), group).groupBy(group, "q1", "median", "q3").agg(
+        F.sum("rows").alias("n"),
         F.min(F.when(inside, v)).alias("whisker_low"),
         F.max(F.when(inside, v)).alias("whisker_high"),
-        F.count_if(~inside).alias("outliers"))
+        F.sum(F.when(inside, 0).otherwise(F.col("rows"))).alias("outliers"))
     return per.select(group, band_order(F.col(group), labels).alias("band_order"), "n", "q1", "median", "q3",
                       "whisker_low", "whisker_high", F.col("outliers").cast("long"))
 
 
 def box_outliers(df: DataFrame, id_col: str = "obs_id", group: str = "temp_band",
                  column: str = "temp", whisker: float = 1.5) -> DataFrame:
-    """The rows whose value lies outside their group's whiskers."""
-    fences = _fences(df, group, column, whisker)
+    """The rows whose value lies outside their group's whiskers.
+
+    The groups are few (bands); their fences become part of the filter, so no row is shuffled.
+    """
     v = F.col(column)
-    return (df.select(id_col, group, column).where(v.isNotNull()).join(fences, group, "inner")
-              .where((v < F.col("low_fence")) | (v > F.col("high_fence")))
-              .select(id_col, group, column))
+    beyond = F.lit(False)
+    for r in _fences(df, group, column, whisker).collect():
+        beyond = beyond | ((F.col(group) == r[group]) & ((v < r.low_fence) | (v > r.high_fence)))
+    return df.select(id_col, group, column).where(beyond)
 
 
 def _fences(df: DataFrame, group: str, column: str, whisker: float) -> DataFrame:
@@ -126,138 +130,97 @@ def scatter_points(df: DataFrame, key: str = "city", x: str = "temp", y: str = "
               .groupBy(key, x, y).agg(F.count(F.lit(1)).alias("points")))
 
 
-def _bootstrap_groups(resamples: int, low: float, high: float, chunk: int, small_group: int = 2000):
-    """Percentile-bootstrap bounds of the mean for every group row of each Arrow batch."""
-    def run(batches):
-        rng = np.random.default_rng()
-        for pdf in batches:
-            lows, highs = [], []
-            for values, counts in zip(pdf["vs"], pdf["cs"]):
-                values = np.asarray(values, dtype=float)
-                counts = np.asarray(counts, dtype=np.int64)
-                n = int(counts.sum())
-                if n < 2:
-                    lows.append(None)
-                    highs.append(None)
-                    continue
-                base = values.min()
-                centred = values - base  # all-equal values give exactly the value back
-                means = np.empty(resamples)
-                if n <= small_group:
-                    # Small group: draw row indices straight from the expanded values.
-                    rows = np.repeat(centred, counts)
-                    for start in range(0, resamples, chunk):
-                        size = min(chunk, resamples - start)
-                        picks = rng.integers(0, n, size=(size, n))
-                        means[start:start + size] = base + rows[picks].mean(axis=1)
-                else:
-                    # Large group: multinomial counts over its distinct values.
-                    p = counts / n
-                    for start in range(0, resamples, chunk):
-                        size = min(chunk, resamples - start)
-                        means[start:start + size] = base + rng.multinomial(n, p, size=size) @ centred / n
-                lo, hi = np.percentile(means, [low, high])
-                lows.append(float(lo))
-                highs.append(float(hi))
-            yield pd.DataFrame({"g": pdf["g"], "measure": pdf["measure"], "lo": lows, "hi": highs})
-    return run
+# Distinct values of a group that one task resamples at once.
+BUCKET_VALUES = 100_000
+
 
+def _drawn_sums(rng: np.random.Generator, picks: np.ndarray, values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sum of ``picks[i]`` draws with replacement from ``values``, each there ``counts`` times, for every i.
 
-def _poisson_partials(resamples: int):
-    """Per (group, bucket): resample sums of a Poisson bootstrap, one row per resample."""
+    Picking rows and drawing how often each value is picked have the same
+    distribution; the first costs time for each row, the second about ten
+    times as much for each different value.
+    """
+    by_row = counts.sum() < 10 * len(values)
+    rows = np.repeat(values, counts) if by_row else values
+    step = max(1, 1_000_000 // len(rows))
+    out = []
+    for i in range(0, len(picks), step):
+        n = picks[i:i + step]
+        if by_row:
+            out.append(np.bincount(np.repeat(np.arange(len(n)), n), rows[rng.integers(0, len(rows), n.sum())], len(n)))
+        else:
+            out.append(rng.multinomial(n, counts / counts.sum()) @ values)
+    return np.concatenate(out)
+
+
+def _resample_sums(resamples: int, seed: int):
+    """What each bucket of a group's values adds to the sum of every resample.
+
+    How many of a resample's n picks fall in each bucket is drawn from a
+    generator seeded by the group, so all its buckets see the same split.
+    """
     def run(batches):
-        rng = np.random.default_rng()
-        b = np.arange(resamples, dtype=np.int32)
         for pdf in batches:
-            parts = []
-            for g, m, base, values, counts in zip(pdf["g"], pdf["measure"], pdf["base"], pdf["vs"], pdf["cs"]):
-                centred = np.asarray(values, dtype=float) - base
-                counts = np.asarray(counts, dtype=np.int64)
-                sx = np.zeros(resamples)
-                sw = np.zeros(resamples)
-                for start in range(0, len(counts), 512):
-                    # Each of c rows weighs Poisson(1); together they weigh Poisson(c).
-                    w = rng.poisson(counts[start:start + 512], size=(resamples, len(counts[start:start + 512])))
-                    sx += w @ centred[start:start + 512]
-                    sw += w.sum(axis=1)
-                parts.append(pd.DataFrame({"g": g, "measure": m, "b": b, "sx": sx, "sw": sw}))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
+            out = []
+            for r in pdf.itertuples():
+                group = [seed, zlib.crc32(f"{r.g}\t{r.measure}".encode())]
+                held = np.asarray(r.held, dtype=np.int64)
+                split = np.random.default_rng(group).multinomial(held.sum(), held / held.sum(), size=resamples)
+                picks = split[:, list(r.buckets).index(r.bucket)]
+                rng = np.random.default_rng([*group, r.bucket + 1])
+                values, counts = np.asarray(r.vs, dtype=float) - r.base, np.asarray(r.cs, dtype=np.int64)
+                out.append(_drawn_sums(rng, picks, values, counts))
+            yield pd.DataFrame({"g": pdf["g"], "measure": pdf["measure"], "base": pdf["base"], "n": pdf["n"], "sums": out})
     return run
 
 
-def _bootstrap_large(counted: DataFrame, sizes: DataFrame, limit: int, resamples: int,
-                     low: float, high: float, tasks: int) -> DataFrame:
-    """Bounds for groups with more than ``limit`` distinct values, never holding a whole group.
-
-    The group's distinct values are hashed into buckets of at most about
-    ``limit`` values; each bucket yields the resample sums of a Poisson
-    bootstrap (every row weighs an independent Poisson(1) count), the sums of
-    a resample are added across buckets, and the percentiles are taken over
-    the resample means.
-    """
-    big = sizes.where(F.col("k") > limit).withColumn("buckets", F.ceil(F.col("k") / F.lit(limit)).cast("long"))
-    rows = (counted.join(big, ["g", "measure"], "inner")
-                   .withColumn("bucket", F.pmod(F.xxhash64("v"), F.col("buckets"))))
-    packed = (rows.groupBy("g", "measure", "bucket", "base")
-                  .agg(F.collect_list(F.struct("v", "c")).alias("vc"))
-                  .select("g", "measure", "base", F.col("vc.v").alias("vs"), F.col("vc.c").alias("cs"))
-                  .repartition(tasks))
-    partial = packed.mapInPandas(_poisson_partials(resamples),
-                                 schema="g string, measure string, b int, sx double, sw double")
-    sums = partial.groupBy("g", "measure", "b").agg(F.sum("sx").alias("sx"), F.sum("sw").alias("sw"))
-    means = sums.join(big.select("g", "measure", "base"), ["g", "measure"]) \
-                .where(F.col("sw") > 0).select("g", "measure", (F.col("base") + F.col("sx") / F.col("sw")).alias("m"))
-    return means.groupBy("g", "measure").agg(
-        F.percentile("m", [low / 100.0, high / 100.0]).alias("__b")).select(
-        "g", "measure", F.col("__b")[0].alias("lo"), F.col("__b")[1].alias("hi"))
-
-
-# Largest number of distinct values per group resampled as one array.
-BOOTSTRAP_DISTINCT_LIMIT = 100_000
-
-
 def group_mean_bootstrap_ci(df: DataFrame, key: str = "city",
                             measures: Sequence[str] = ("temp", "humidity", "wind_speed", "pressure"),
                             resamples: int = 1000, level: float = 0.95,
-                            distinct_limit: int = BOOTSTRAP_DISTINCT_LIMIT) -> DataFrame:
+                            bucket_values: int = BUCKET_VALUES) -> DataFrame:
     """Mean per group and measure with a percentile-bootstrap interval.
 
     Each resample draws n values with replacement from the group's values.
     Values are first reduced to (group, measure, value, count) by a partial
-    aggregate, so a group travels as its distinct values only.  Groups with
-    at most ``distinct_limit`` distinct values (the usual case: measures
-    carry two decimals) are resampled exactly in NumPy, many groups per
-    Arrow batch.  Larger groups, checked for first, take a Poisson bootstrap
-    summed over value buckets, so no task holds more than about
-    ``distinct_limit`` values of a group.  Unseeded, like the charts.
+    aggregate, so a group travels as its distinct values only, in buckets of
+    about ``bucket_values``.  A resample first draws how many picks fall in
+    each bucket, then draws inside the buckets, which is the same as drawing
+    from the whole group.  A single value has no interval.  Every call draws anew.
     """
     from skyfold.operators.summaries import group_mean_ci
     spark = df.sparkSession
     ship_package(spark)
     long = df.select(F.col(key).alias("g"), F.inline(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures])))
-    counted = long.where(F.col("v").isNotNull()).groupBy("g", "measure", "v").agg(F.count(F.lit(1)).alias("c"))
-    sizes = counted.groupBy("g", "measure").agg(F.count(F.lit(1)).alias("k"), F.min("v").alias("base"))
-    widest = sizes.agg(F.max("k")).first()[0] or 0
-    tail = (1.0 - level) / 2.0 * 100.0
+    # A struct as key lets the null group meet itself in joins.
+    counted = (long.where(F.col("v").isNotNull()).groupBy(F.struct("g", "measure").alias("k"), "v")
+                   .agg(F.count(F.lit(1)).alias("c")))
+    sizes = counted.groupBy("k").agg(F.ceil(F.count(F.lit(1)) / bucket_values).alias("parts"),
+                                     F.min("v").alias("base"), F.sum("c").alias("n")).where("n > 1")
+    packed = (counted.join(sizes, "k").groupBy("k", "base", "n", F.pmod(F.xxhash64("v"), "parts").alias("bucket"))
+                     .agg(F.sort_array(F.collect_list(F.struct("v", "c"))).alias("vc"), F.sum("c").alias("held")))
+    split = packed.groupBy("k").agg(F.sort_array(F.collect_list(F.struct("bucket", "held"))).alias("split"))
     # The grouped tables are small, so adaptive execution would coalesce them
-    # into one task; the resampling is CPU-bound, so deal the groups out
-    # explicitly (round-robin: a hash on the group keys would equal the
-    # aggregate's own partitioning and be dropped as redundant).
-    tasks = spark.sparkContext.defaultParallelism  # CPU-bound: one task per core
-    small = counted
-    if widest > distinct_limit:
-        small = counted.join(sizes.where(F.col("k") <= distinct_limit).select("g", "measure"), ["g", "measure"])
-    packed = (small.groupBy("g", "measure")
-                   .agg(F.sort_array(F.collect_list(F.struct("v", "c"))).alias("vc"))
-                   .select("g", "measure", F.col("vc.v").alias("vs"), F.col("vc.c").alias("cs"))
-                   .repartition(tasks))
-    bounds = packed.mapInPandas(_bootstrap_groups(resamples, tail, 100.0 - tail, 200),
-                                schema="g string, measure string, lo double, hi double")
-    if widest > distinct_limit:
-        bounds = bounds.unionByName(_bootstrap_large(counted, sizes, distinct_limit, resamples, tail,
-                                                     100.0 - tail, tasks))
+    # into one task; the resampling is CPU-bound, so deal the buckets out
+    # explicitly, one task per core.
+    dealt = (packed.drop("held").join(split, "k")
+                   .select("k.g", "k.measure", "base", "n", "bucket", F.col("vc.v").alias("vs"), F.col("vc.c").alias("cs"),
+                           F.col("split.bucket").alias("buckets"), F.col("split.held").alias("held"))
+                   .repartition(spark.sparkContext.defaultParallelism))
+    seed = int(np.random.default_rng().integers(1 << 62))
+    sums = dealt.mapInPandas(_resample_sums(resamples, seed), "g string, measure string, base double, n long, sums array<double>")
+    added = F.aggregate(F.collect_list("sums"), F.array_repeat(F.lit(0.0), resamples),
+                        lambda total, part: F.zip_with(total, part, lambda x, y: x + y))
+    means = sums.groupBy("g", "measure", "base", "n").agg(F.array_sort(added).alias("s"))
+
+    def bound(share: float) -> Column:
+        at = (resamples - 1) * share
+        low, high = F.col("s")[int(at)], F.col("s")[min(int(at) + 1, resamples - 1)]
+        return F.col("base") + (low + (high - low) * (at - int(at))) / F.col("n")
+
+    tail = (1.0 - level) / 2.0
+    bounds = means.select("g", "measure", bound(tail).alias("lo"), bound(1.0 - tail).alias("hi"))
     normal = group_mean_ci(df, key, measures).select(F.col(key).alias("g"), "measure", "n", "mean")
     cond = normal["g"].eqNullSafe(bounds["g"]) & (normal["measure"] == bounds["measure"])
     return (normal.join(bounds, cond, "left")

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from skyfold.session import shared_dir
 
 _PID = "__slice"
+_AT = "__at"
 
 
 def _slices(df: DataFrame, keys: Sequence[Column], partitions: int | None) -> DataFrame:
-    """Range-partition on ``keys`` and tag every row with its slice number.
+    """Range-partition and sort on ``keys``; tag every row with its slice and its place there (from 0).
 
     The tagged rows are checkpointed (written to the shared checkpoint
     folder), because the slice counts and the ranks are computed in two
@@ -34,7 +35,9 @@ def _slices(df: DataFrame, keys: Sequence[Column], partitions: int | None) -> Da
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = df.repartitionByRange(n, *keys).withColumn(_PID, F.spark_partition_id())
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))  # the bits below the partition's number
+    tagged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                .withColumns({_PID: F.spark_partition_id(), _AT: place}))
     return tagged.checkpoint(eager=True)
 
 
@@ -50,12 +53,12 @@ def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFram
 
 
 def _slice_offsets(sliced: DataFrame, group_cols: Sequence[str], weight: Column) -> DataFrame:
-    """Per (slice, group): rows of the group in earlier slices, and the group total."""
-    counts = sliced.groupBy(_PID, *group_cols).agg(F.sum(weight).alias("__in_slice"))
+    """Per (slice, group): rows of the group in earlier slices, its first place in the slice, and its total."""
+    counts = sliced.groupBy(_PID, *group_cols).agg(F.sum(weight).alias("__in_slice"), F.min(_AT).alias("__first"))
     by_group = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
     earlier = by_group.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     return counts.select(
-        _PID, *group_cols,
+        _PID, *group_cols, "__first",
         F.coalesce(F.sum("__in_slice").over(earlier), F.lit(0)).alias("__before_slice"),
         F.sum("__in_slice").over(by_group).alias("__group_n"),
     )
@@ -72,20 +75,13 @@ def positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
     keys = [F.col(g) for g in group_cols] + list(order)
     sliced = _slices(df, keys, partitions)
     offsets = _slice_offsets(sliced, group_cols, F.lit(1))
-    local = Window.partitionBy(_PID, *group_cols).orderBy(*order)
-    ranked = sliced.withColumn("__local", F.row_number().over(local))
-    out = _join_on(ranked, offsets.drop("__group_n"), [_PID, *group_cols])
-    return out.withColumn(name, (F.col("__before_slice") + F.col("__local")).cast("long")) \
-              .drop(_PID, "__local", "__before_slice")
-
-
-# Largest number of distinct values per group that is quantiled in memory.
-IN_MEMORY_DISTINCT_LIMIT = 100_000
+    out = _join_on(sliced, offsets.drop("__group_n"), [_PID, *group_cols])
+    return out.withColumn(name, (F.col("__before_slice") + F.col(_AT) - F.col("__first") + 1).cast("long")) \
+              .drop(_PID, _AT, "__first", "__before_slice")
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str | Column,
-                    probs: Sequence[float], partitions: int | None = None,
-                    in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT) -> DataFrame:
+                    probs: Sequence[float], partitions: int | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group, interpolated linearly.
 
     For probability p and n non-null values sorted ascending, the quantile
@@ -94,23 +90,14 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str | Colum
     one row per group having values and per p.  NaN counts as missing.
 
     Values are first reduced to (group, value, count), which a partial
-    aggregate does on each map task, so heavy repeats cost nothing.  When no
-    group has more than ``in_memory_limit`` distinct values (checked first),
-    ``percentile`` with the counts as frequencies finishes the job with a
-    buffer of at most that size per group.  Otherwise the distinct values
-    are range-partitioned and ranked slice by slice, never collected per group.
+    aggregate does on each map task, so heavy repeats cost nothing.  The
+    distinct values are range-partitioned and ranked slice by slice, so no
+    task holds a whole group.
     """
     v = F.col(value) if isinstance(value, str) else value
     counted = (df.select(*group_cols, F.nanvl(v.cast("double"), F.lit(None).cast("double")).alias("__v"))
                  .where(F.col("__v").isNotNull())
                  .groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c")))
-    widest = counted.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__k")).agg(F.max("__k")).first()[0]
-    if widest is None or widest <= in_memory_limit:
-        qs = counted.groupBy(*group_cols).agg(
-            F.percentile(F.col("__v"), [float(p) for p in probs], F.col("__c")).alias("__qs"),
-            F.sum("__c").alias("n"))
-        pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"), F.col("__qs").alias("q"))
-        return qs.select(*group_cols, "n", F.inline(pairs)).select(*group_cols, "p", "q", "n")
     keys = [F.col(g) for g in group_cols] + [F.col("__v")]
     sliced = _slices(counted, keys, partitions)
     offsets = _slice_offsets(sliced, group_cols, F.col("__c"))

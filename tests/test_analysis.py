@@ -174,12 +174,12 @@ def test_metric_units(spark):
     assert got[3] == (20.0, 5.0, 20.0) and got[4] == (7.0, 1.0, 7.0)
 
 
-def test_bootstrap_large_groups_take_bucketed_path(spark):
+def test_bootstrap_of_groups_in_several_buckets(spark):
     rng = np.random.default_rng(11)
     vals = rng.normal(20, 4, 3000)  # continuous: every value distinct
     rows = [("A", float(v), 1.0, 1.0, 1.0) for v in vals] + [("B", 5.0, 1.0, 1.0, 1.0), ("B", 7.0, 1.0, 1.0, 1.0)]
     df = spark.createDataFrame(rows, "city string, temp double, humidity double, wind_speed double, pressure double")
-    boot = {(r.city, r.measure): r for r in D.group_mean_bootstrap_ci(df, distinct_limit=500).collect()}
+    boot = {(r.city, r.measure): r for r in D.group_mean_bootstrap_ci(df, bucket_values=500).collect()}
     normal = {(r.city, r.measure): r for r in S.group_mean_ci(df).collect()}
     tol = 0.3 * vals.std(ddof=1) / math.sqrt(len(vals))
     assert abs(boot[("A", "temp")].ci_low - normal[("A", "temp")].ci_low) <= tol
