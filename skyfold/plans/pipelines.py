@@ -33,6 +33,7 @@ from skyfold.session import configure
 from skyfold.sources import payloads as PL
 from skyfold.sources import store
 from skyfold.sources.tables import read_table, table_path
+from skyfold.sources.weather_store import WeatherStore
 
 
 def _write(df: DataFrame, out_dir: str, name: str, written: dict[str, str]) -> str:
@@ -43,8 +44,13 @@ def _write(df: DataFrame, out_dir: str, name: str, written: dict[str, str]) -> s
 
 
 def batch_run(spark: SparkSession, base_dir: str, out_dir: str,
-              inserted_at: dt.datetime | None = None) -> dict[str, str]:
-    """Ingest, clean, profile, summarise and store one batch; returns the written tables by name."""
+              inserted_at: dt.datetime | None = None, store_dir: str | None = None) -> dict[str, str]:
+    """Ingest, clean, profile, summarise and store one batch; returns the written tables by name.
+
+    With ``store_dir``, the snapshot and history kept there are changed (see
+    :class:`~skyfold.sources.weather_store.WeatherStore`).  Otherwise both are
+    written below ``out_dir`` as the successors of those in ``base_dir``.
+    """
     configure(spark)
     written: dict[str, str] = {}
     accepted, rejected = PL.ingest_observations(read_table(spark, base_dir, "responses"))
@@ -73,12 +79,19 @@ def batch_run(spark: SparkSession, base_dir: str, out_dir: str,
     _write(D.box_stats(cleaned), out_dir, "band_box_stats", written)
     _write(D.scatter_points(cleaned), out_dir, "scatter_points", written)
 
-    snap, report = store.replace_snapshot(cleaned, read_table(spark, base_dir, "obs_snapshot"),
-                                          posixpath.join(out_dir, "obs_snapshot"))
+    if store_dir:
+        kept = WeatherStore(spark, store_dir)
+        _, report = kept.replace_snapshot(cleaned)
+    else:
+        _, report = store.replace_snapshot(cleaned, read_table(spark, base_dir, "obs_snapshot"),
+                                           posixpath.join(out_dir, "obs_snapshot"))
     if report.path:
         written["obs_snapshot"] = report.path
-    _, report = store.append_history(cleaned, table_path(base_dir, "obs_history"),
-                                     posixpath.join(out_dir, "obs_history_appended"), inserted_at)
+    if store_dir:
+        _, report = kept.append_history(cleaned, inserted_at)
+    else:
+        _, report = store.append_history(cleaned, table_path(base_dir, "obs_history"),
+                                         posixpath.join(out_dir, "obs_history_appended"), inserted_at)
     if report.path:
         written["obs_history_appended"] = report.path
     return written
