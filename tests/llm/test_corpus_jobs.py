@@ -48,6 +48,16 @@ def test_passages(docs, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_passages_behind_a_rewritten_section(spark):
+    """Made up for the test: a copy with a rewritten section, and two short passages with other words between them."""
+    long, pair = words(11, 700), words(12, 150)
+    rows = [(1, " ".join(long), None, 1), (2, " ".join([*long[:500], *words(13, 70), *long[570:]]), None, 1),
+            (3, " ".join(pair), None, 1), (4, " ".join([*pair[:55], *words(14, 40), *pair[95:]]), None, 1)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, r.start, r.words, r.source_doc_id, r.source_start) for r in found) == [
+        (2, 0, 500, 1, 0), (2, 570, 130, 1, 570), (4, 0, 55, 3, 0), (4, 95, 55, 3, 95)]
+
+
 def test_lines(spark, empty):
     text = "a b c d e f g h i j"
     rows = [(1, text + "\n\nalone", None, 1), (2, "A B C D E F G H I X\n" + text, None, 1), (3, None, None, 1), (4, "\n", None, 1), (5, "j i h g f e d c b a", None, 1)]
