@@ -58,6 +58,15 @@ def test_passages_behind_a_rewritten_section(spark):
         (2, 0, 500, 1, 0), (2, 570, 130, 1, 570), (4, 0, 55, 3, 0), (4, 95, 55, 3, 95)]
 
 
+def test_passages_whose_halves_are_quoted_elsewhere(spark):
+    """Made up for the test: two documents share a passage, others hold one half of it each."""
+    passage = words(15, 60)
+    held = {10: passage, 30: passage, 1: passage[:30], 20: passage[:30], 2: passage[30:], 21: passage[30:]}
+    rows = [(i, " ".join([*words(100 + i, 40), *part, *words(200 + i, 40)]), None, 1) for i, part in held.items()]
+    found = passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert [(r.doc_id, r.start, r.words, r.source_doc_id, r.source_start) for r in found] == [(30, 40, 60, 10, 40)]
+
+
 def test_lines(spark, empty):
     text = "a b c d e f g h i j"
     rows = [(1, text + "\n\nalone", None, 1), (2, "A B C D E F G H I X\n" + text, None, 1), (3, None, None, 1), (4, "\n", None, 1), (5, "j i h g f e d c b a", None, 1)]
