@@ -5,11 +5,12 @@ near ones often lie close together, and improves by comparing the neighbours
 of each vector with one another: near copies have almost the same neighbours,
 so they meet there.  Links at the threshold join vectors into components.
 
-A vector whose whole list consists of near copies may have more; such groups
-go on with one vector standing for each component found, until those have no
-link left between them.  A sample of vectors compared with all others audits
-the result, and a missed link starts another round with longer lists.  Links
-are then counted exactly inside each component, block by block.
+Large groups of near copies fill the lists of their members, so the search is
+repeated with lists that hold only partners from other components, from new
+orderings each time, until it finds no link.  Then a fresh sample of vectors
+is compared with all others; if any of their links leads out of a component,
+the search goes on with longer lists and wider windows.  Links are counted
+exactly inside each component at the end, block by block.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ from skyfold.llm.vectors import blocks, cosines, unit, usable
 _EDGE = "a long, b long, score double"
 
 
-def _top(ids: np.ndarray, matrix: np.ndarray, same: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` best partners of each row among the rows with the same value of ``same``."""
+def _top(ids: np.ndarray, matrix: np.ndarray, same: np.ndarray, roots: np.ndarray, k: int) -> pd.DataFrame:
+    """The ``k`` best partners of each row among the rows with the same value of ``same`` and another root."""
     score = unit(matrix) @ unit(matrix).T
-    score[(same[:, None] != same[None, :]) | (ids[:, None] == ids[None, :])] = -2
+    score[(same[:, None] != same[None, :]) | (roots[:, None] == roots[None, :])] = -2
     k = min(k, len(ids) - 1)
     if k < 1:
         return pd.DataFrame({"a": [], "b": [], "score": []}).astype({"a": "int64", "b": "int64", "score": float})
@@ -46,19 +47,19 @@ def _best(edges: DataFrame, k: int) -> DataFrame:
     return edges.groupBy("a", "b").agg(F.max("score").alias("score")).withColumn("n", F.row_number().over(order)).where(F.col("n") <= k).drop("n")
 
 
-def _first_lists(vectors: DataFrame, k: int, orderings: int, window: int = 256) -> DataFrame:
+def _first_lists(vectors: DataFrame, k: int, orderings: range, window: int) -> DataFrame:
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), window):
                 part = batch.iloc[i:i + window]
-                yield _top(part.vec_id.to_numpy(), np.stack(part.vector.to_list()), part.label.to_numpy(), k)
+                yield _top(part.vec_id.to_numpy(), np.stack(part.vector.to_list()), part.label.to_numpy(), part.root.to_numpy(), k)
 
     edges = None
-    for n in range(orderings):
+    for n in orderings:
         direction = F.expr(f"aggregate(transform(vector, (x, i) -> x * (hash(i, {n}) / 2147483648D)), 0D, (s, x) -> s + x)"
                            " / sqrt(aggregate(vector, 0D, (s, x) -> s + x * x))")
         found = (vectors.withColumn("place", direction).repartitionByRange("label", "place").sortWithinPartitions("label", "place")
-                 .select("vec_id", "label", "vector").mapInPandas(windows, _EDGE))
+                 .select("vec_id", "label", "root", "vector").mapInPandas(windows, _EDGE))
         edges = found if edges is None else edges.union(found)
     return _best(edges, k)
 
@@ -68,7 +69,8 @@ def _refined(edges: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     groups = max(8, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))) * 4
 
     def meet(batch: pd.DataFrame) -> pd.DataFrame:
-        found = [_top(part.b.to_numpy(), np.stack(part.vector.to_list()), np.zeros(len(part)), k) for _, part in batch.groupby("a")]
+        found = [_top(part.b.to_numpy(), np.stack(part.vector.to_list()), np.zeros(len(part)), part.root.to_numpy(), k)
+                 for _, part in batch.groupby("a")]
         return pd.concat(found).sort_values("score", ascending=False).drop_duplicates(["a", "b"]).groupby("a").head(k)
 
     # A vector that is in very many lists meets them in parts.
@@ -76,13 +78,14 @@ def _refined(edges: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     both = edges.select("a", "b").union(back).union(edges.select("a", F.col("a").alias("b"))).distinct()
     counted = both.join(both.groupBy("a").agg(F.count("*").alias("n")), "a")
     part = F.xxhash64("a", F.pmod(F.xxhash64("b"), F.ceil(F.col("n") / 512)))
-    met = counted.select(part.alias("a"), "b").join(vectors.select(F.col("vec_id").alias("b"), "vector"), "b")
+    met = counted.select(part.alias("a"), "b").join(vectors.select(F.col("vec_id").alias("b"), "root", "vector"), "b")
     new = met.groupBy(F.pmod("a", F.lit(groups)).alias("g")).applyInPandas(meet, _EDGE)
     return _best(edges.union(new), k)
 
 
-def _links(vectors: DataFrame, threshold: float, k: int, rounds: int = 2, orderings: int = 4) -> DataFrame:
-    edges = stored(_first_lists(vectors, k, orderings), "neighbours")
+def _links(vectors: DataFrame, threshold: float, k: int, orderings: range, window: int, rounds: int = 2) -> DataFrame:
+    """Links between vectors of different components (column ``root``)."""
+    edges = stored(_first_lists(vectors, k, orderings, window), "neighbours")
     for _ in range(rounds):
         edges = stored(_refined(edges, vectors, k), "neighbours")
     return edges.where(F.col("score") >= threshold - 1e-9).select("a", "b")
@@ -110,29 +113,29 @@ def embedding_copies(vectors: DataFrame, threshold: float = 0.98, k: int = 12, a
     """``vec_id, n_links, component_id, kept`` for each vector; only vectors with the same label are compared.
 
     Vectors without label, or that are null, zero or not finite, have no link.
-    ``audited`` bounds the sample compared with all others.
+    ``audited`` bounds each sample compared with all others.
     """
     ids = vectors.select(F.col("vec_id").cast("long"))
     rows = stored(usable(vectors).where("label is not null").withColumn("width", F.size("vector")), "vectors")
     compared = rows.withColumn("label", F.xxhash64("label", "width"))
-    links = _links(compared, threshold, k)
-    total = rows.count()
-    sample = compared.where(F.pmod(F.xxhash64("vec_id", F.lit("audit")), F.lit(max(1, total // audited))) == 0)
-    # The sample's true partners, wherever they are.
-    audit = stored(_close(sample, compared, ["label"], threshold).select("a", "b"), "audit")
+    share = max(1, rows.count() // audited)
+    placed, links = compared.withColumn("root", F.col("vec_id")), None
+    turn, window = 0, 256
     while True:
-        roots = stored(components(links), "roots")
-        placed = compared.join(roots, F.col("vec_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "vec_id")).drop("node")
-        standing = placed.where("root = vec_id").join(roots.select("root").distinct(), "root", "left_semi").select(*compared.columns)
-        more = stored(_links(standing, threshold, k, rounds=1), "links")
-        if more.isEmpty():
-            here = placed.select("vec_id", "root")
-            missed = (audit.join(here.toDF("a", "a_root"), "a").join(here.toDF("b", "b_root"), "b").where("a_root <> b_root").select("a", "b"))
-            if missed.isEmpty():
+        more = stored(_links(placed, threshold, k, range(4 * turn, 4 * turn + 4), window), "links")
+        turn += 1
+        if links is not None and more.isEmpty():
+            # All links of a fresh sample, wherever they lead, against those inside its components.
+            sample = placed.where(F.pmod(F.xxhash64("vec_id", F.lit(f"audit {turn}")), F.lit(share)) == 0)
+            more = stored(_close(sample, compared, ["label"], threshold), "audit")
+            inside = _close(sample, placed, ["root"], threshold).select("a", (-F.col("n")).alias("n"))
+            if more.select("a", "n").union(inside).groupBy("a").agg(F.sum("n").alias("n")).where("n <> 0").isEmpty():
                 break
-            k *= 2
-            more = missed.union(_links(compared, threshold, k))
-        links = stored(links.union(more), "links")
+            more, k, window = more.select("a", "b"), 2 * k, 2 * window
+        links = more if links is None else stored(links.union(more), "links")
+        roots = stored(components(links), "roots")
+        placed = stored(compared.join(roots, F.col("vec_id") == F.col("node"), "left")
+                        .withColumn("root", F.coalesce("root", "vec_id")).drop("node"), "placed")
     grouped = placed.join(placed.groupBy("root").agg(F.count("*").alias("size")).where("size > 1"), "root").drop("size")
     counted = _close(grouped, grouped, ["root"], threshold).groupBy("a").agg(F.sum("n").alias("n_links"))
     component = F.when(F.col("n_links") > 0, F.coalesce("root", "vec_id")).otherwise(F.col("vec_id"))
