@@ -28,7 +28,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 def byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
-    """Ids by token bytes of a byte-level BPE vocabulary in the ``tokenizers`` format, special tokens left out.
+    """Ids by token bytes of a byte-level BPE vocabulary in the ``tokenizers`` format, without its added tokens.
 
     Such files write bytes that are not printable as characters from 256 on.
     """
@@ -40,22 +40,28 @@ def byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
 
 
+def added_tokens(tokenizer_json: str) -> dict[str, int]:
+    """Ids of the tokens that a text may hold as they are written, such as an end mark; they are never split."""
+    return {t["content"]: t["id"] for t in json.loads(tokenizer_json).get("added_tokens", [])}
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, length: int = 2048, end_id: int = 1, with_ids: bool = False) -> DataFrame:
     """Encode ``text`` and cut each document's ids (with ``end_id`` behind them) into pieces of ``length`` at most.
 
     Returns ``doc_id, start, length, ids_crc32, doc_tokens`` and, if asked
     for, the ids.  A null text is an empty one: its only id is ``end_id``.
     """
-    shared = prepared(docs).sparkSession.sparkContext.broadcast(byte_ranks(tokenizer_json))
+    shared = prepared(docs).sparkSession.sparkContext.broadcast((byte_ranks(tokenizer_json), added_tokens(tokenizer_json)))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import tiktoken
 
-        encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
+        ranks, added = shared.value
+        encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.doc_id, batch.text, strict=True):
-                ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                 for start in range(0, len(ids), length):
                     piece = ids[start:start + length]
                     rows.append((doc_id, start, len(piece), zlib.crc32(piece), len(ids), *([piece.astype("<i4")] if with_ids else [])))

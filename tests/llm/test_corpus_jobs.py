@@ -101,6 +101,18 @@ def test_packing_fills_sequences_without_gaps(docs, empty):
     assert packing.pack_documents(empty, spec).count() == 0
 
 
+def test_added_tokens_inside_texts_keep_their_ids(spark):
+    """The texts are made up for the test."""
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        spec = file.read()
+    texts = ["one <|endoftext|> two", "<|endoftext|>", "a<|endoftext|><|endoftext|>\n\nb  <|endoftext|>  c", "<|endoftext| >"]
+    rows = packing.token_pieces(spark.createDataFrame([(i, t, None, 1) for i, t in enumerate(texts)], DOCS), spec, with_ids=True).collect()
+    tokenizer = Tokenizer.from_str(spec)
+    assert {r.doc_id: r.ids for r in rows} == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+
+
 def test_language(docs, empty):
     model = language.fit(docs)
     found = {r.doc_id: r.found for r in docs.select("doc_id", language.identify(docs, model).alias("found")).collect()}
