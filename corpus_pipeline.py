@@ -16,10 +16,16 @@ from skyfold.llm.storage import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Label each document with its language; those without text in any language go."""
-    found = docs.withColumn("found_language", language.identify(docs, language.fit(docs)).getField("lang"))
-    kept = found.where(F.col("found_language") != language.UNKNOWN)
-    return kept.select(*[F.col("found_language").alias("lang") if c == "lang" else c for c in docs.columns])
+    """Label each document with its language; those without a letter go.
+
+    Where no document has a label to learn from, all keep the one they have.
+    """
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    model = language.fit(docs)
+    if not model.languages:
+        return lettered
+    found = language.identify(lettered, model).getField("lang")
+    return lettered.select(*[found.alias("lang") if c == "lang" else c for c in docs.columns])
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

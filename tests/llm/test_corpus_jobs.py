@@ -8,7 +8,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from skyfold.llm import backoff, credentials, curves, embedding_copies, language, lines, near_copies, packing, passages, transducer, vectors
 
 DOCS = "doc_id long, text string, lang string, length int"  # "length" clashes with a column of the packing job
@@ -122,6 +124,13 @@ def test_language(docs, empty):
     assert {r[0] for r in docs.select(language.identify(docs, none).getField("lang")).collect()} == {"und"}
 
 
+def test_unlabelled_documents_stay(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    for table in (docs, unlabelled):
+        kept = corpus_pipeline.identify_language(spark, table, "")
+        assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4, 8, 8, 9]
+
+
 def test_credentials_are_told_from_other_tokens(spark, empty):
     """The credentials are made up for the test."""
     pick = random.Random(3)
