@@ -194,10 +194,10 @@ def test_embedding_links(points):
 def test_embedding_links_between_large_groups(spark):
     """Two groups that fill their members' lists touch only at the ends far from their smallest ids."""
     degrees = [*np.linspace(0, 8, 21), *np.linspace(27, 19, 21)]
-    rows = [(i, [float(np.cos(np.radians(d))), float(np.sin(np.radians(d)))], 0) for i, d in enumerate(degrees)]
+    rows = [(i, [float(np.cos(np.radians(d))), float(np.sin(np.radians(d)))], 0) for i, d in enumerate(degrees, 300)]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     got = embedding_copies.embedding_copies(frame, audited=1).collect()
-    assert {r.component_id for r in got} == {0} and [r.vec_id for r in got if r.kept] == [0]
+    assert {r.component_id for r in got} == {300} and [r.vec_id for r in got if r.kept] == [300]
 
 
 def test_nearest_vectors(points):
