@@ -15,6 +15,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyfold.session import run_dir
+
 #: A token of 12 or more characters with the 40 characters before it and the 12 behind it.
 CANDIDATE = r"(?s)(?<![A-Za-z0-9+/_\-.@:])(?=[A-Za-z0-9+/_\-.@:=]{0,400}?[0-9])[A-Za-z0-9+/_\-.@:]{12,}={0,2}"
 
@@ -89,6 +91,10 @@ def train(findings: DataFrame, sample_rows: int = 20_000, trees: int = 30, seed:
 
     At most about ``sample_rows`` of each label are used.  With only one
     label there is nothing to tell apart: the answer is None.
+
+    The model is written to the shared folder and read back: a freshly fitted
+    one keeps its training summary, and with it the session, which cannot be
+    sent to executors once a write has been observed in it.
     """
     counts = {r["label"]: r["n"] for r in findings.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(counts) < 2:
@@ -96,7 +102,9 @@ def train(findings: DataFrame, sample_rows: int = 20_000, trees: int = 30, seed:
     sample = findings.sampleBy("label", {k: min(1.0, sample_rows / n) for k, n in counts.items()}, seed)
     stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"),
               RandomForestClassifier(numTrees=trees, maxDepth=6, seed=seed)]
-    return Pipeline(stages=stages).fit(sample)
+    path = run_dir(findings.sparkSession, "credential-forest")
+    Pipeline(stages=stages).fit(sample).save(path)
+    return PipelineModel.load(path)
 
 
 def credentials(found: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -132,7 +133,8 @@ def test_unlabelled_documents_stay(spark, docs):
 
 
 def test_credentials_are_told_from_other_tokens(spark, empty):
-    """The credentials are made up for the test."""
+    """The credentials are made up for the test.  An observed query before the scan must not hinder it."""
+    spark.range(3).observe(Observation("before the scan"), F.count("*").alias("rows")).count()
     pick = random.Random(3)
     secrets = ["".join(pick.choice("0123456789abcdef") for _ in range(40)) for _ in range(40)]
     rows = [(i, f'text token = "{s}" and 1234567890123456 or user{i}@mail.example.com', None, 1) for i, s in enumerate(secrets)] + [(99, None, None, 1), (98, "", None, 1)]
