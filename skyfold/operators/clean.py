@@ -8,6 +8,8 @@ before deduplication, so ``'21.5'`` and ``'21.50'`` count as the same value.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,6 +85,24 @@ def clean_observations(raw: DataFrame, weekday_names=WEEKDAY_NAMES_ES) -> DataFr
     return drop_repeats(parsed_observations(raw, weekday_names))
 
 
+# Plausible range of each measure, both ends included (Celsius, percent, hPa, m/s).
+PLAUSIBLE = {
+    "temp": (-100.0, 70.0), "feels_like": (-100.0, 70.0), "temp_min": (-100.0, 70.0), "temp_max": (-100.0, 70.0),
+    "humidity": (0.0, 100.0), "cloud_pct": (0.0, 100.0), "pressure": (850.0, 1100.0), "wind_speed": (0.0, 120.0),
+}
+
+
+def implausible_measures(cleaned: DataFrame, ranges: Mapping[str, tuple[float, float]] = PLAUSIBLE) -> DataFrame:
+    """Measures outside their range, one row for each: ``obs_id, measure, city, value``.
+
+    All ranges are tested in one pass over the rows.  A null is never implausible.
+    """
+    flagged = [F.when(~F.col(m).between(low, high), F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")))
+               for m, (low, high) in ranges.items()]
+    return (cleaned.select("obs_id", "city", F.explode(F.array_compact(F.array(*flagged))).alias("flag"))
+                   .select("obs_id", "flag.measure", "city", "flag.value"))
+
+
 def row_tuple(df: DataFrame, id_col: str = "obs_id") -> Column:
     """All columns but the id as one struct, the identity of a record."""
     return F.struct(*[F.col(c) for c in df.columns if c != id_col])

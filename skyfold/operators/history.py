@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyfold.functions import mean_half_even, round_half_even, utc_date
+from skyfold.functions import mean_half_even, round_half_even, temperature_band, utc_date
+from skyfold.operators.clean import drop_incomplete
 from skyfold.operators.ordering import positions
+from skyfold.schemas import OBSERVATION_COLUMNS
 
 
 def reappends(history: DataFrame) -> DataFrame:
@@ -33,6 +35,64 @@ def first_appends(history: DataFrame) -> DataFrame:
     return firsts.select("obs_id", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
+def compacted(history: DataFrame) -> DataFrame:
+    """Each observation once: its row with the lowest record_id, with the first note that any of its rows has.
+
+    Only ``obs_id`` tells observations apart.  Rows are combined on the map
+    side before the one shuffle, so an observation appended by very many runs
+    costs little.
+    """
+    rest = [c for c in history.columns if c not in ("obs_id", "note")]
+    once = history.groupBy("obs_id").agg(
+        F.min_by(F.struct(*rest), F.col("record_id")).alias("row"),
+        F.min_by("note", F.when(F.col("note").isNotNull(), F.col("record_id"))).alias("note"))
+    return once.select(*[F.col(c) if c in ("obs_id", "note") else F.col(f"row.{c}") for c in history.columns])
+
+
+def history_of_runs(accepted: DataFrame) -> DataFrame:
+    """The history that batch runs leave behind when each cleans and appends its own accepted payloads.
+
+    A run drops rows without city, temperature or description and keeps the
+    lowest id of rows that are equal otherwise; equal rows of different runs
+    all stay.  ``inserted_at`` is the time a run's last payload landed.
+    Returns the history's columns with ``run_id`` and ``fetched_at``.
+    """
+    measured = [c for c in OBSERVATION_COLUMNS if c != "obs_id"]
+    rows = drop_incomplete(accepted.withColumnRenamed("response_id", "obs_id"))
+    kept = rows.groupBy("run_id", *measured).agg(F.min("obs_id").alias("obs_id"),
+                                                 F.min_by("fetched_at", "obs_id").alias("fetched_at"))
+    ended = accepted.groupBy("run_id").agg(F.max("fetched_at").alias("inserted_at"))
+    return (kept.join(ended, "run_id")
+                .select(F.col("obs_id").alias("record_id"), *OBSERVATION_COLUMNS, "inserted_at",
+                        F.lit(None).cast("string").alias("note"), "run_id", "fetched_at"))
+
+
+def newest_run(history: DataFrame) -> int | None:
+    """The run that fetched last among those with rows; of two at the same time, the higher id."""
+    return history.agg(F.max_by("run_id", F.struct("fetched_at", "run_id"))).first()[0]
+
+
+def temperature_spells(history: DataFrame) -> DataFrame:
+    """Unbroken runs of days on which a city's daily high stayed in one temperature band.
+
+    A day is a UTC date with rows; a date without rows ends a run.  Rows
+    without a time or a temperature (null or NaN) say nothing about a day.
+    History is first reduced to one high for each city and day, so the window
+    sees a city's calendar, however many rows it has.  Within a city and band,
+    the date less its rank is the same for dates in a row.
+    """
+    day = utc_date("observed_at")
+    highs = (history.where(F.col("observed_at").isNotNull() & F.col("temp").isNotNull() & ~F.isnan("temp"))
+                    .groupBy("city", day.alias("day")).agg(F.max("temp").alias("high"))
+                    .withColumn("temp_band", temperature_band("high")))
+    rank = F.row_number().over(Window.partitionBy("city", "temp_band").orderBy("day"))
+    return (highs.withColumn("run", F.date_sub("day", rank))
+                 .groupBy("city", "temp_band", "run")
+                 .agg(F.min("day").alias("start_date"), F.max("day").alias("end_date"),
+                      F.count(F.lit(1)).alias("days"), F.max("high").alias("peak"))
+                 .select("city", "start_date", "end_date", "days", "temp_band", "peak"))
+
+
 def daily_city_summary(history: DataFrame) -> DataFrame:
     """Per city and UTC date: observations counted once, temperature and humidity statistics."""
     once = first_appends(history.where(F.col("observed_at").isNotNull())

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyfold.functions import mean_half_even, round_half_even, utc_hour
+from skyfold.functions import mean_half_even, nan_to_null, round_half_even, utc_hour
 from skyfold.operators.ordering import exact_quantiles, positions
 
 
@@ -70,21 +70,81 @@ def ingestion_lag(readings: DataFrame, key: str = "city", late_seconds: float =
                .select(per[key], "n", "median_lag_s", "max_lag_s", "late_rows"))
 
 
+def planned_polls() -> Column:
+    """Polls of a run: (duration_minutes * 60) integer-divided by interval_seconds; null if undefined."""
+    return F.when(F.col("interval_seconds") > 0,
+                  F.expr("(bigint(duration_minutes) * 60) div interval_seconds")).cast("long")
+
+
+#: Polls are generated in blocks of this many, so that no array holds a whole long run.
+POLL_BLOCK = 10_000
+
+
+def poll_schedule(runs: DataFrame) -> DataFrame:
+    """One row per scheduled poll: ``run_id, poll`` (from 1), ``location_id, due_at``."""
+    planned = runs.withColumn("planned", planned_polls()).where(F.col("planned") > 0)
+    blocks = planned.withColumn("first", F.explode(F.sequence(F.lit(1), F.col("planned"), F.lit(POLL_BLOCK))))
+    last = F.least(F.col("planned"), F.col("first") + F.lit(POLL_BLOCK - 1))
+    polls = blocks.withColumn("poll", F.explode(F.sequence(F.col("first"), last)))
+    due = F.unix_micros("started_at") + (F.col("poll") - 1) * F.col("interval_seconds") * F.lit(1_000_000)
+    return polls.select("run_id", "poll", "location_id", F.timestamp_micros(due).alias("due_at"))
+
+
+def missing_polls(runs: DataFrame, responses: DataFrame, readings: DataFrame) -> DataFrame:
+    """Scheduled polls with neither a landed response nor a stored reading before the next one is due.
+
+    A failed poll that landed is not missing.  Every response and reading
+    belongs to the one interval its own time lies in, so the schedule and
+    what was covered meet in an anti-join on (run, poll), never on ranges.
+    """
+    landed = responses.where(F.col("source") == "monitor").select("run_id", F.col("fetched_at").alias("at"))
+    stored = readings.select("run_id", F.col("ingested_at").alias("at"))
+    since = F.unix_micros("at") - F.unix_micros("started_at")
+    covered = (landed.unionByName(stored)
+                     .join(runs.where(F.col("interval_seconds") > 0).select("run_id", "started_at", "interval_seconds"), "run_id")
+                     .where(since >= 0)
+                     .select("run_id", (F.floor(since / (F.col("interval_seconds") * F.lit(1_000_000))) + 1).alias("poll"))
+                     .distinct())
+    return poll_schedule(runs).join(covered, ["run_id", "poll"], "left_anti")
+
+
+def session_summary(runs: DataFrame, readings: DataFrame, landed: DataFrame) -> DataFrame:
+    """What each run saw: readings, distinct observations, and its first, last, lowest and highest temperature.
+
+    ``landed`` holds readings made from landed polls; those already in the
+    log ``readings`` count once.  First and last go by observation time, and
+    among readings of the same time by the lowest id.  A run without readings
+    has counts of 0.
+    """
+    columns = ["run_id", "reading_id", "temp", "observed_at"]
+    late = landed.join(readings.select("reading_id"), "reading_id", "left_anti")
+    rows = readings.select(*columns).unionByName(late.select(*columns)).withColumn("temp", nan_to_null("temp"))
+    timed = F.col("temp").isNotNull() & F.col("observed_at").isNotNull()
+    seen = rows.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_distinct("observed_at").alias("observations"),
+        F.min("observed_at").alias("first_observed_at"), F.max("observed_at").alias("last_observed_at"),
+        F.min_by("temp", F.when(timed, F.struct("observed_at", "reading_id"))).alias("temp_first"),
+        F.max_by("temp", F.when(timed, F.struct("observed_at", -F.col("reading_id")))).alias("temp_last"),
+        F.min("temp").alias("temp_min"), F.max("temp").alias("temp_max"))
+    return (runs.select("run_id", "location_id").join(seen, "run_id", "left")
+                .withColumns({c: F.coalesce(c, F.lit(0)) for c in ("readings", "observations")})
+                .select("run_id", "location_id", "readings", "observations", "first_observed_at", "last_observed_at",
+                        "temp_first", "temp_last", "temp_min", "temp_max"))
+
+
 def poll_completeness(runs: DataFrame, responses: DataFrame, readings: DataFrame) -> DataFrame:
     """Per monitor run: polls planned, landed, succeeded and stored.
 
     Landed and stored rows are aggregated per run before they meet the run
     table, so each side of the joins holds at most one row per run.
     """
-    planned = F.when(F.col("interval_seconds") > 0,
-                     F.floor(F.col("duration_minutes").cast("long") * F.lit(60) / F.col("interval_seconds")))
     landed = (responses.where(F.col("source") == "monitor")
                        .select("run_id", "response_id", "status")
                        .groupBy("run_id")
                        .agg(F.count_distinct("response_id").alias("landed"),
                             F.count_distinct(F.when(F.col("status") == 200, F.col("response_id"))).alias("succeeded")))
     stored = readings.groupBy("run_id").agg(F.count(F.lit(1)).alias("stored"))
-    return (runs.select("run_id", "location_id", planned.cast("long").alias("planned"))
+    return (runs.select("run_id", "location_id", planned_polls().alias("planned"))
                 .join(landed, "run_id", "left").join(stored, "run_id", "left")
                 .select("run_id", "location_id", "planned",
                         F.coalesce("landed", F.lit(0)).cast("long").alias("landed"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.operators import fetchlog as FL
+from skyfold.operators import locations as L
 from skyfold.operators import units as U
 from skyfold.session import configure
 from skyfold.sources import payloads as PL
@@ -85,3 +86,23 @@ def metric_city_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     from skyfold.operators.summaries import city_summary
     metric = metric_observations(spark, base_dir)
     return city_summary(metric.where(F.col("city").isNotNull() & F.col("temp").isNotNull()))
+
+
+def _accepted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted payloads of batch runs and monitor polls, with the time they landed."""
+    return PL.accepted_observations(responses(spark, base_dir), ("response_id", "location_id", "fetched_at"))
+
+
+def latest_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current conditions of every location from its newest usable response."""
+    return L.latest_conditions(_accepted(spark, base_dir), read_table(spark, base_dir, "locations"))
+
+
+def location_daily_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily high and low of each location with their times, by its own calendar day."""
+    return L.daily_extremes(_accepted(spark, base_dir), read_table(spark, base_dir, "locations"))
+
+
+def ambiguous_cities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Returned city names that stand for several locations."""
+    return L.ambiguous_cities(_accepted(spark, base_dir), read_table(spark, base_dir, "locations"))

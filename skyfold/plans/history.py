@@ -104,6 +104,11 @@ def history_daily_city_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.daily_city_summary(history(spark, base_dir))
 
 
+def temperature_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Heat waves and cold spells: unbroken runs of days with a city's daily high in one temperature band."""
+    return H.temperature_spells(history(spark, base_dir))
+
+
 def snapshot_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per snapshot city: how far its snapshot lags the latest history and monitor observations."""
     configure(spark)

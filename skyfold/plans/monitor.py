@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyfold.operators import monitor as M
+from skyfold.plans.fetches import monitor_readings
 from skyfold.session import configure
 from skyfold.sources.tables import read_table
 
@@ -55,3 +56,16 @@ def poll_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.poll_completeness(read_table(spark, base_dir, "monitor_runs"),
                                read_table(spark, base_dir, "responses"),
                                read_table(spark, base_dir, "readings"))
+
+
+def missing_poll_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scheduled poll times at which nothing landed and nothing was stored."""
+    configure(spark)
+    return M.missing_polls(read_table(spark, base_dir, "monitor_runs"), read_table(spark, base_dir, "responses"),
+                           read_table(spark, base_dir, "readings"))
+
+
+def monitor_session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each monitor run saw, from the stored log and from polls that only landed."""
+    return M.session_summary(read_table(spark, base_dir, "monitor_runs"), readings(spark, base_dir),
+                             monitor_readings(spark, base_dir))

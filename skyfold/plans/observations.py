@@ -11,7 +11,7 @@ from skyfold.operators import extremes as X
 from skyfold.operators import profile as P
 from skyfold.operators import summaries as S
 from skyfold.schemas import MEASURES
-from skyfold.session import configure, shared_dir
+from skyfold.session import configure, run_dir, shared_dir
 from skyfold.sources.tables import read_table
 
 
@@ -155,3 +155,11 @@ def scatter_points(spark: SparkSession, base_dir: str) -> DataFrame:
 def weekday_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned rows, mean temperature and humidity per UTC weekday, Monday first."""
     return S.weekday_profile(cleaned(spark, base_dir))
+
+
+def implausible_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measures that cannot be real weather, written to a quarantine table and returned from it."""
+    flagged = C.implausible_measures(cleaned(spark, base_dir))
+    path = run_dir(spark, "implausible_measures")
+    flagged.write.parquet(path)
+    return spark.read.schema(flagged.schema).parquet(path)

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from skyfold import schemas
 from skyfold.functions import rows_to_json
 from skyfold.operators import extremes as X
+from skyfold.operators import history as H
 from skyfold.operators import profile as P
 from skyfold.plans.observations import cleaned
 from skyfold.session import configure, run_dir
 from skyfold.sources import store
+from skyfold.sources.payloads import parsed_observations
 from skyfold.sources.tables import read_table, table_path
+from skyfold.sources.weather_store import WeatherStore
 
 # Parameters of the stored-table lookups.
 LOOKUP_CITY = "Santa Lucia"
@@ -82,20 +85,57 @@ def update_snapshot_note(spark: SparkSession, base_dir: str, city: str = MONITOR
     return written
 
 
-def append_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Append the cleaned batch to a history table; return the appended rows."""
-    batch = cleaned(spark, base_dir)
-    existing = table_path(base_dir, "obs_history")  # its largest id comes from the file footers
-    path = posixpath.join(run_dir(spark, "obs_history"), "table")
-    appended, _ = store.append_history(batch, existing, path)
-    return appended
+def _store(spark: SparkSession, base_dir: str, store_dir: str | None) -> WeatherStore:
+    """The lasting store at ``store_dir``, or a new one that starts from the tables in ``base_dir``."""
+    if store_dir:
+        return WeatherStore(spark, store_dir)
+    return WeatherStore(spark, run_dir(spark, "store")).adopt(table_path(base_dir, "obs_snapshot"),
+                                                              table_path(base_dir, "obs_history"))
+
 
+def append_history(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Append the cleaned batch to the stored history; return the appended rows."""
+    return _store(spark, base_dir, store_dir).append_history(cleaned(spark, base_dir))[0]
 
-def backfill_history_if_empty(spark: SparkSession, base_dir: str) -> DataFrame:
+
+def backfill_history_if_empty(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Seed an empty history from the snapshot; no rows when history has rows."""
-    configure(spark)
-    history = read_table(spark, base_dir, "obs_history")
-    snap = read_table(spark, base_dir, "obs_snapshot")
-    path = posixpath.join(run_dir(spark, "obs_history"), "table")
-    copied, _ = store.backfill_history_if_empty(history, snap, path)
-    return copied
+    return _store(spark, base_dir, store_dir).backfill_history()[0]
+
+
+def compact_history(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rewrite the stored history so that it holds each observation once; return it."""
+    return _store(spark, base_dir, store_dir).compact_history()[0]
+
+
+def rebuild_stored_tables(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rebuild history and snapshot from all landed batch responses, as if every run had stored its result.
+
+    Returns the rebuilt history with the run of each row; ``current`` marks
+    the rows that form the new snapshot.  A stored row keeps the id of its
+    response as ``record_id``, so another rebuild gives the same table.
+    Rejected bodies and their reasons go to ``quarantine`` below the store.
+    Bodies are parsed once, into a typed table that both results come from.
+    """
+    kept = _store(spark, base_dir, store_dir)
+    landed = read_table(spark, base_dir, "responses").where(F.col("source") == "batch")
+    parsed = parsed_observations(landed, ("response_id", "location_id", "run_id", "fetched_at"))
+    typed = posixpath.join(run_dir(spark, "parsed_responses"), "table")
+    parsed.write.parquet(typed)
+    parsed = spark.read.schema(parsed.schema).parquet(typed)
+    (parsed.where(F.col("reason").isNotNull()).select("response_id", "location_id", "run_id", "reason")
+           .write.parquet(store.new_version_path(posixpath.join(kept.root, "quarantine"))))
+
+    history = H.history_of_runs(parsed.where(F.col("reason").isNull()))
+    newest = {}
+
+    def current(rows: DataFrame) -> DataFrame:
+        newest["run"] = H.newest_run(rows)
+        return rows.where(F.col("run_id") == F.lit(newest["run"]))
+
+    report = kept.replace_tables(history, current)
+    columns = ("obs_id", "run_id", *schemas.OBSERVATION_COLUMNS[1:])
+    if report.path is None:
+        return history.limit(0).select(*columns, F.lit(False).alias("current"))
+    return (spark.read.schema(history.schema).parquet(report.path)
+                 .select(*columns, (F.col("run_id") == F.lit(newest["run"])).alias("current")))

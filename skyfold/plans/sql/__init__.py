@@ -1,9 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what each query returns.
 
 One file per query, named for what it computes, over the stored tables
-registered as views under their names.  ``{{cleaned_observations}}`` in a
-file stands for the cleaning query, so every file is a complete statement
-once loaded.  The tests run these in DuckDB and compare with the Spark jobs.
+registered as views under their names.  ``{{name}}`` in a file stands for the
+query in ``name.sql``, so every file is a complete statement once loaded.  The tests run these in DuckDB and compare with the Spark jobs.
 
 NaN is recognised as ``lower(CAST(x AS VARCHAR)) IN ('nan', '-nan')``: DuckDB
 folds ``isnan(x)`` to false from Parquet column statistics, which do not
@@ -12,9 +11,11 @@ record NaN.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
-_MARK = "{{cleaned_observations}}"
+
+_PARTS = ("cleaned_observations.sql", "accepted_responses.sql")  # only parts of other queries
 
 
 def _read(name: str) -> str:
@@ -23,13 +24,10 @@ def _read(name: str) -> str:
 
 def load(name: str) -> str:
     """The complete reference statement of query ``name``."""
-    text = _read(name)
-    if _MARK in text:
-        text = text.replace(_MARK, _read("cleaned_observations"))
-    return text
+    return re.sub(r"\{\{(\w+)\}\}", lambda mark: load(mark[1]), _read(name))
 
 
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
-                  if p.name.endswith(".sql") and p.name != "cleaned_observations.sql")
+                  if p.name.endswith(".sql") and p.name not in _PARTS)

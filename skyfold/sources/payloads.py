@@ -104,17 +104,29 @@ def successful_fetches(responses: DataFrame, source: str | None = None) -> DataF
     return responses.where(cond)
 
 
-def ingest_observations(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted observations and the quarantine of rejected bodies.
+INGEST_COLUMNS = ("response_id", "location_id", "run_id", "source", "requested_name")
+
+
+def parsed_observations(responses: DataFrame, keep: Sequence[str] = INGEST_COLUMNS) -> DataFrame:
+    """The body of every successful fetch as an observation, or with the ``reason`` that it cannot be one.
 
     Bodies are parsed before copies of a response are dropped, so the
     shuffle that removes copies carries typed columns, not payload text.
     """
-    keep = ("response_id", "location_id", "run_id", "source", "requested_name")
     parsed = parse_payloads(spread(successful_fetches(responses)), OBSERVATION_SPEC, keep)
     # Copies of a response are identical rows, so a hash-aggregated distinct
     # over the parsed columns removes them.
-    parsed = parsed.distinct()
+    return parsed.distinct()
+
+
+def accepted_observations(responses: DataFrame, keep: Sequence[str] = INGEST_COLUMNS) -> DataFrame:
+    """Accepted payloads with the columns in ``keep``."""
+    return parsed_observations(responses, keep).where(F.col("reason").isNull()).drop("reason")
+
+
+def ingest_observations(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted observations and the quarantine of rejected bodies."""
+    parsed = parsed_observations(responses)
     accepted = parsed.where(F.col("reason").isNull())
     rejected = parsed.where(F.col("reason").isNotNull())
     return accepted, rejected

@@ -15,7 +15,7 @@ import posixpath
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,11 +33,12 @@ class WriteReport:
     removed: int = 0
     matched: int = 0
     changed: int = 0
+    last_id: int = 0
 
 
-def _count_while_writing(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+def _count_while_writing(df: DataFrame, name: str, *more: Column) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+    return df.observe(obs, F.count(F.lit(1)).alias("rows"), *more), obs
 
 
 def new_version_path(root: str) -> str:
@@ -109,24 +110,32 @@ def _next_ids(df: DataFrame, start_after: int, order_cols: list[str]) -> DataFra
     return placed.withColumn("record_id", F.lit(start_after + 1) + F.monotonically_increasing_id())
 
 
-def append_history(batch: DataFrame, existing: DataFrame | str | None, path: str,
+def write_history(rows: DataFrame, path: str) -> tuple[int, int]:
+    """Append history rows that carry ``obs_date`` to ``path``; returns their number and highest record id."""
+    counted, obs = _count_while_writing(rows, "history_write", F.max("record_id").alias("last"))
+    counted.write.mode("append").partitionBy("obs_date").parquet(path)
+    return int(obs.get["rows"]), int(obs.get["last"] or 0)
+
+
+def append_history(batch: DataFrame, existing: DataFrame | str | int | None, path: str,
                    inserted_at: dt.datetime | None = None,
                    keep_note: bool = False) -> tuple[DataFrame, WriteReport]:
     """Append every batch row to the history at ``path``, repeats across runs kept.
 
     Each appended row gets a new ``record_id`` above every id in ``existing``
-    (the history as stored: a frame, or the path of its Parquet files, whose
-    largest id is then read from the file footers) and one insertion stamp
-    for the whole run.  The
-    write is partitioned by ``obs_date``, the UTC date of observation.  An
-    empty batch writes nothing.  Returns the appended rows as written.
+    (the history as stored: a frame, the path of its Parquet files, whose
+    largest id is then read from the file footers, or that id itself) and one
+    insertion stamp for the whole run.  The write is partitioned by
+    ``obs_date``, the UTC date of observation.  An empty batch writes nothing.  Returns the appended rows as written.
     """
     spark = batch.sparkSession
     if batch.isEmpty():
         return spark.createDataFrame([], schemas.OBS_HISTORY), WriteReport(path=None)
     stamp = inserted_at or dt.datetime.now(dt.timezone.utc)
     top = 0
-    if isinstance(existing, str):
+    if isinstance(existing, int):
+        top = existing
+    elif isinstance(existing, str):
         top = max_from_footers(spark, existing, "record_id") or 0
     elif existing is not None:
         top = existing.agg(F.max("record_id")).first()[0] or 0
@@ -136,11 +145,10 @@ def append_history(batch: DataFrame, existing: DataFrame | str | None, path: str
     rows = _next_ids(rows, top, ["obs_date", "obs_id"])
     rows = rows.select(*[F.col(c) for c in schemas.HISTORY_COLUMNS if c not in ("inserted_at",)],
                        stamp_time(stamp).alias("inserted_at"), "obs_date")
-    counted, obs = _count_while_writing(rows, "history_append")
-    counted.write.mode("append").partitionBy("obs_date").parquet(path)
+    inserted, last = write_history(rows, path)
     run_rows = (spark.read.parquet(path).where(F.col("inserted_at") == stamp_time(stamp))
                      .select(*schemas.HISTORY_COLUMNS))
-    return run_rows, WriteReport(path=path, inserted=int(obs.get["rows"]))
+    return run_rows, WriteReport(path=path, inserted=inserted, last_id=last)
 
 
 def backfill_history_if_empty(history: DataFrame, snapshot: DataFrame, path: str,

@@ -1,47 +1,63 @@
-"""Poll locations at a fixed interval for a set duration, landing every poll.
+"""Poll locations at fixed intervals for a set duration, landing every poll.
 
 A ``rate-micro-batch`` source emits tick numbers, a fixed number per
-micro-batch, and the trigger interval spaces the micro-batches.  For each
-micro-batch the runs due at its ticks (a run makes ``(minutes * 60) div
-interval`` polls) are fetched with one attempt each on the executors and the
-attempts are landed under the batch's own folder.  A failed poll uses its
-turn and is landed with its error; it yields no reading later.  The stream
-stops once the last planned poll is landed; its checkpoint lets a restarted
-stream continue with the next tick.
+micro-batch, and the trigger interval spaces the micro-batches.  A run makes
+``(minutes * 60) div interval`` polls, one every ``interval_seconds`` from the
+start of the stream, whatever the intervals of other runs.  The polls due at a
+micro-batch's ticks are fetched with one attempt each on the executors and
+landed under the batch's own folder.  A failed poll uses its turn and is
+landed with its error; it yields no reading later.  The stream stops once the
+last planned poll is landed; its checkpoint lets a restarted stream continue
+with the next tick.
 """
 
 from __future__ import annotations
 
+import math
 import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyfold.operators.monitor import planned_polls
 from skyfold.sources.fetch import SINGLE_ATTEMPT, fetch_with_retry
 from skyfold.streaming.common import write_batch
 
 
-def planned_polls_col() -> F.Column:
-    """Polls of a run: (duration_minutes * 60) integer-divided by interval_seconds; null if undefined."""
-    return F.when(F.col("interval_seconds") > 0,
-                  F.floor(F.col("duration_minutes").cast("long") * F.lit(60) / F.col("interval_seconds"))).cast("long")
+def polls_due(plan: DataFrame, first_tick: int, last_tick: int, tick_seconds: int) -> DataFrame:
+    """The runs of ``plan`` with each ``poll`` (from 0) due at one of the given ticks.
+
+    Poll ``p`` is due ``p * interval_seconds`` after the start.  One that is
+    due between two ticks belongs to the earlier one.
+    """
+    def polls_before(second: int):
+        return F.least("planned", F.expr(f"({second}L + interval_seconds - 1) div interval_seconds"))
+
+    since, until = polls_before(first_tick * tick_seconds), polls_before((last_tick + 1) * tick_seconds)
+    due = plan.where(until > since)
+    return due.withColumn("poll", F.explode(F.sequence(since, until - 1))).drop("planned")
 
 
 def run_poll_stream(runs: DataFrame, transport_factory, landing_dir: str, checkpoint_dir: str,
-                    ticks_per_batch: int = 1, processing_time: str = "120 seconds",
+                    ticks_per_batch: int = 1, processing_time: str | None = None,
                     parallelism: int | None = None, timeout_seconds: float | None = None) -> int:
     """Poll every run until its planned polls are landed; returns the number of ticks run.
 
     ``runs`` holds ``run_id``, ``location_id``, ``requested_name``,
     ``duration_minutes`` and ``interval_seconds`` (plus any columns the
-    transport reads).  With one run, ``processing_time`` is its interval and
-    ``ticks_per_batch`` is 1.
+    transport reads).  A tick lasts the greatest common divisor of the runs'
+    intervals, so every poll falls on a tick.  ``processing_time`` spaces the
+    micro-batches; by default they keep pace with the clock.
     """
     spark = runs.sparkSession
-    plan = runs.withColumn("planned", planned_polls_col())
-    total = plan.agg(F.max("planned")).first()[0] or 0
-    if total <= 0:
+    plan = runs.withColumn("planned", planned_polls()).where(F.col("planned") > 0)
+    # One row for each different setting: a short list however many runs there are.
+    ends = plan.groupBy("interval_seconds").agg(F.max("planned").alias("planned")).collect()
+    if not ends:
         return 0
+    tick_seconds = math.gcd(*[r["interval_seconds"] for r in ends])
+    total = max((r["planned"] - 1) * r["interval_seconds"] for r in ends) // tick_seconds + 1
+    processing_time = processing_time or f"{tick_seconds * ticks_per_batch} seconds"
     state = {"done": False}
     ticks = (spark.readStream.format("rate-micro-batch")
                   .option("rowsPerBatch", ticks_per_batch).load())
@@ -50,11 +66,8 @@ def run_poll_stream(runs: DataFrame, transport_factory, landing_dir: str, checkp
         lo, hi = batch.agg(F.min("value"), F.max("value")).first()
         if lo is None:
             return
-        due = (plan.where(F.col("planned") > F.lit(lo))
-                   .withColumn("poll", F.explode(F.sequence(F.lit(lo), F.least(F.lit(hi), F.col("planned") - 1))))
-                   .drop("planned"))
-        attempts = fetch_with_retry(due, transport_factory, source="monitor", policy=SINGLE_ATTEMPT,
-                                    parallelism=parallelism)
+        attempts = fetch_with_retry(polls_due(plan, lo, hi, tick_seconds), transport_factory, source="monitor",
+                                    policy=SINGLE_ATTEMPT, parallelism=parallelism)
         write_batch(attempts, landing_dir, batch_id)
         if hi >= total - 1:
             state["done"] = True

@@ -80,20 +80,28 @@ def scripted_polls():
     return call
 
 
-def test_poll_stream_lands_every_planned_poll(spark, scratch_dir):
+def test_poll_stream_keeps_each_runs_own_interval(spark, scratch_dir):
+    """The runs are made up.  One tick lasts 10 seconds, so a micro-batch of one tick shows when a poll ran."""
     from skyfold.streaming.poll import run_poll_stream
     runs = spark.createDataFrame(
         [(1, 10, "Valmora", 1, 20), (2, 11, "Ostravia", 2, 30), (3, 12, "Rento", 1, 90)],
         "run_id long, location_id long, requested_name string, duration_minutes int, interval_seconds int")
     landing, cp = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "cp")
-    ticks = run_poll_stream(runs, scripted_polls, landing, cp, ticks_per_batch=2, processing_time="0 seconds",
-                            timeout_seconds=300)
-    landed = read_batches(spark, landing, schemas.RESPONSES).collect()
-    assert ticks == 4
-    per_run = {}
-    for r in landed:
-        per_run.setdefault(r.run_id, []).append((r.status, r.error, r.source, r.attempt))
-    assert sorted(per_run) == [1, 2] and len(per_run[1]) == 3 and len(per_run[2]) == 4
-    assert sum(e == "timeout" for _, e, _, _ in per_run[2]) == 1
-    assert {s for _, _, s, _ in per_run[1]} == {"monitor"} and {a for *_, a in per_run[1]} == {1}
+    ticks = run_poll_stream(runs, scripted_polls, landing, cp, processing_time="0 seconds", timeout_seconds=300)
+    assert ticks == 10
+    landed = spark.read.schema(schemas.RESPONSES).parquet(landing).collect()
+    seconds = {run: sorted(r.batch * 10 for r in landed if r.run_id == run) for run in (1, 2, 3)}
+    assert seconds == {1: [0, 20, 40], 2: [0, 30, 60, 90], 3: []}
+    assert [r.batch for r in landed if r.error == "timeout"] == [3]
+    assert {(r.source, r.attempt) for r in landed} == {("monitor", 1)}
     assert len({r.response_id for r in landed}) == 7
+
+
+def test_poll_stream_runs_many_ticks_at_once(spark, scratch_dir):
+    from skyfold.streaming.poll import run_poll_stream
+    runs = spark.createDataFrame([(1, 10, "Valmora", 1, 20), (2, 11, "Ostravia", 2, 30)],
+                                 "run_id long, location_id long, requested_name string, duration_minutes int, interval_seconds int")
+    landing, cp = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "cp")
+    run_poll_stream(runs, scripted_polls, landing, cp, ticks_per_batch=4, processing_time="0 seconds", timeout_seconds=300)
+    landed = spark.read.schema(schemas.RESPONSES).parquet(landing).collect()
+    assert sorted((r.run_id, r.batch) for r in landed) == [(1, 0), (1, 0), (1, 1), (2, 0), (2, 0), (2, 1), (2, 2)]
