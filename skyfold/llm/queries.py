@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.llm import backoff, curves, language, lines, packing, passages, transducer, vectors
+from skyfold.llm.benchmark_passages import benchmark_passages
 from skyfold.llm.credentials import scan
 from skyfold.llm.embedding_copies import embedding_copies as copies_among
 from skyfold.llm.near_copies import near_copy_classes
@@ -86,3 +87,12 @@ def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of 50 words or more of any document that repeat an earlier document."""
     return passages.repeated_passages(read(spark, base_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every document that lie in ten-word passages of benchmark items, and a digest of those items."""
+    found = benchmark_passages(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+    hit = F.aggregate("passages", F.lit(0).cast("long"), lambda total, p: total + p.end - p.start)
+    items = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(items, 256).alias("items_sha256"), (hit > 0).alias("contaminated"))

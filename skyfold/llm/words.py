@@ -1,7 +1,8 @@
 """Find and hash the words of many texts at once with array operations.
 
-A word is a run of bytes other than ASCII white space; letters A to Z count
-as lower case.  Words are compared by a 64-bit hash.
+A word is a run of bytes other than ASCII white space, or where a job asks for
+it, of letters, digits and bytes beyond ASCII; letters A to Z count as lower
+case.  Words are compared by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -70,13 +71,24 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
             begin = end
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words of the texts ``data[offsets[i]:offsets[i + 1]]``."""
+def _byte_kinds() -> np.ndarray:
+    """Which bytes are letters, digits or beyond ASCII."""
+    kinds = np.zeros(256, bool)
+    for first, last in ("09", "AZ", "az", "\x80\xff"):
+        kinds[ord(first):ord(last) + 1] = True
+    return kinds
+
+
+ALPHANUMERIC = _byte_kinds()
+
+
+def find_words(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray | None = None) -> Words:
+    """Words of the texts ``data[offsets[i]:offsets[i + 1]]``; ``kinds`` says which of the 256 bytes they consist of."""
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), none, none, none, np.zeros(len(offsets), np.int64))
-    inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    inside = ~((data == 32) | ((data >= 9) & (data <= 13))) if kinds is None else kinds[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     edges = offsets[:-1][offsets[:-1] < n]
