@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.llm import backoff, curves, language, lines, packing, passages, transducer, vectors
+from skyfold.llm import backoff, curves, language, lines, packing, passages, ranked_search, transducer, vectors
 from skyfold.llm.benchmark_passages import benchmark_passages
 from skyfold.llm.credentials import scan
 from skyfold.llm.embedding_copies import embedding_copies as copies_among
@@ -96,3 +96,8 @@ def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     items = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(items, 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search.search(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
