@@ -144,7 +144,7 @@ def _prefix(windows: Windows, docs: DataFrame) -> tuple[np.ndarray, np.ndarray,
 
 
 def _occurrences(hashes: np.ndarray, text: np.ndarray, bounds: np.ndarray, windows: Windows, lookup: Lookup,
-                 window: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                 window: np.ndarray, place: np.ndarray, at_once: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and window of every passage that occurs among the words of a slice."""
     starts, found = [], []
     for length in np.unique(windows.length):
@@ -152,7 +152,7 @@ def _occurrences(hashes: np.ndarray, text: np.ndarray, bounds: np.ndarray, windo
         ends = np.cumsum(last - first)
         begin = 0
         while begin < len(at):
-            end = max(begin + 1, int(np.searchsorted(ends, (ends[begin - 1] if begin else 0) + AT_ONCE, "right")))
+            end = max(begin + 1, int(np.searchsorted(ends, (ends[begin - 1] if begin else 0) + at_once, "right")))
             many = last[begin:end] - first[begin:end]
             entry = np.repeat(last[begin:end] - np.cumsum(many), many) + np.arange(many.sum())
             where = np.repeat(at[begin:end], many)
@@ -191,7 +191,7 @@ def _matches(docs: DataFrame, windows: Windows) -> DataFrame:
         lookup = Lookup(value)
         for batch in slices(batches, "text"):
             words = find_words(*text_bytes(batch.column("text")), ALPHANUMERIC)
-            start, found = _occurrences(words.hashes, words.text, words.bounds, windows, lookup, window, place)
+            start, found = _occurrences(words.hashes, words.text, words.bounds, windows, lookup, window, place, AT_ONCE)
             change = np.zeros(len(words.hashes) + 1, np.int64)
             np.add.at(change, start, 1)
             np.add.at(change, start + windows.size[found], -1)
