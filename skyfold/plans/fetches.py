@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from skyfold.operators import fetchlog as FL
 from skyfold.operators import locations as L
 from skyfold.operators import units as U
+from skyfold.operators.neighbours import nearest_locations
+from skyfold.operators.outages import service_outages as service_outages_of
+from skyfold.operators.series import hourly_temperatures
 from skyfold.session import configure
 from skyfold.sources import payloads as PL
 from skyfold.sources.tables import read_table
@@ -106,3 +109,18 @@ def location_daily_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
 def ambiguous_cities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Returned city names that stand for several locations."""
     return L.ambiguous_cities(_accepted(spark, base_dir), read_table(spark, base_dir, "locations"))
+
+
+def service_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods in which the weather service itself was down."""
+    return service_outages_of(responses(spark, base_dir))
+
+
+def even_hourly_temperatures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Even hourly temperature series of each location, short gaps interpolated."""
+    return hourly_temperatures(_accepted(spark, base_dir), read_table(spark, base_dir, "locations"))
+
+
+def fallback_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three nearest other locations that have delivered weather, for each location."""
+    return nearest_locations(read_table(spark, base_dir, "locations"), _accepted(spark, base_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyfold.operators import daytime as T
 from skyfold.operators import distributions as D
+from skyfold.operators import forecast
 from skyfold.operators import history as H
 from skyfold.operators import summaries as S
 from skyfold.operators.extremes import first_n
@@ -114,3 +115,25 @@ def snapshot_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return H.snapshot_freshness(read_table(spark, base_dir, "obs_snapshot"), history(spark, base_dir),
                                 read_table(spark, base_dir, "readings"))
+
+
+def temperature_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast of the newest 30 days of history by a model that never saw them.
+
+    The model, the forecast and the mean absolute errors of forecast and
+    baseline are written to ``model``, ``forecast`` and ``errors`` in a
+    folder of the run below the shared one.
+    """
+    folder = run_dir(spark, "temperature_forecast")
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        path = posixpath.join(folder, name)
+        frame.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+
+    parts = forecast.split_history(history(spark, base_dir))
+    model = written(forecast.fit(parts.past), "model")
+    rows = parts.recent.select("obs_id", "city", "observed_at", F.col("temp").alias("actual"))
+    result = written(forecast.predict(rows, model), "forecast")
+    written(forecast.mean_errors(result), "errors")
+    return result

@@ -10,7 +10,7 @@ from skyfold.plans.catalog import jobs
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 USES_PYTHON = {"group_mean_bootstrap_ci"}
 WRITERS = {"replace_snapshot", "update_snapshot_note", "append_history", "backfill_history_if_empty",
-           "compact_history", "rebuild_stored_tables", "implausible_measures"}
+           "compact_history", "rebuild_stored_tables", "implausible_measures", "temperature_forecast"}
 JOBS = {name: fn for name, fn in jobs().items() if name not in WRITERS}
 
 

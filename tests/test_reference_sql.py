@@ -8,10 +8,11 @@ import pytest
 
 from skyfold.plans import fetches, history, monitor, observations, snapshot
 from skyfold.plans import sql as reference
+from skyfold.streaming import alerts
 from tests.compare import assert_same_rows, duckdb_result
 
 JOBS = {}
-for module in (observations, snapshot, history, monitor, fetches):
+for module in (observations, snapshot, history, monitor, fetches, alerts):
     for name in reference.available():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
