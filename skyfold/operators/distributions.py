@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfold.functions.labels import TEMP_BAND_LABELS, band_order
-from skyfold.operators.ordering import exact_quantiles
+from skyfold.operators.ordering import counted_values, exact_quantiles
 from skyfold.session import ship_package
 
 
@@ -86,12 +86,11 @@ def box_stats(df: DataFrame, group: str = "temp_band", column: str = "temp",
     values beyond them are outliers.  Quartiles are exact (interpolated).
     """
     v = F.col(column)
-    # A few thousand counted values stand for all rows from here on.
-    counted = df.where(v.isNotNull()).groupBy(group, column).agg(F.count(F.lit(1)).alias("rows"))
+    counted = counted_values(df, group, column, column)  # stand for all rows from here on
     inside = (v >= F.col("low_fence")) & (v <= F.col("high_fence"))
     # The quartiles ride along as grouping keys (one value per group), so they
     # are computed once and need no second join.
-    per = counted.join(_fences(df, group, column, whisker), group).groupBy(group, "q1", "median", "q3").agg(
+    per = counted.join(_fences(counted, group, column, whisker, "rows"), group).groupBy(group, "q1", "median", "q3").agg(
         F.sum("rows").alias("n"),
         F.min(F.when(inside, v)).alias("whisker_low"),
         F.max(F.when(inside, v)).alias("whisker_high"),
@@ -113,8 +112,8 @@ def box_outliers(df: DataFrame, id_col: str = "obs_id", group: str = "temp_band"
     return df.select(id_col, group, column).where(beyond)
 
 
-def _fences(df: DataFrame, group: str, column: str, whisker: float) -> DataFrame:
-    q = exact_quantiles(df, [group], column, [0.25, 0.5, 0.75])
+def _fences(df: DataFrame, group: str, column: str, whisker: float, count: str | None = None) -> DataFrame:
+    q = exact_quantiles(df, [group], column, [0.25, 0.5, 0.75], count=count)
     wide = q.groupBy(group).agg(
         F.max(F.when(F.col("p") == 0.25, F.col("q"))).alias("q1"),
         F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("median"),

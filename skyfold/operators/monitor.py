@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfold.functions import mean_half_even, nan_to_null, round_half_even, utc_hour
-from skyfold.operators.ordering import exact_quantiles, positions
+from skyfold.operators.ordering import counted_values, exact_quantiles, positions
 
 
 def hourly_profile(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -61,11 +61,10 @@ def stale_readings(readings: DataFrame, key: str = "city") -> DataFrame:
 def ingestion_lag(readings: DataFrame, key: str = "city", late_seconds: float = 3600.0) -> DataFrame:
     """Per city: count, exact median and maximum of storage delay in seconds, and late rows."""
     lag = (F.unix_micros("ingested_at") - F.unix_micros("observed_at")).cast("double") / F.lit(1e6)
-    lags = (readings.where(F.col("observed_at").isNotNull() & F.col("ingested_at").isNotNull())
-                    .select(key, lag.alias("lag")))
-    per = lags.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.max("lag").alias("max_lag_s"),
-                                F.count_if(F.col("lag") > F.lit(late_seconds)).alias("late_rows"))
-    med = exact_quantiles(lags, [key], "lag", [0.5]).select(key, F.col("q").alias("median_lag_s"))
+    lags = counted_values(readings, key, lag, "lag")
+    per = lags.groupBy(key).agg(F.sum("rows").alias("n"), F.max("lag").alias("max_lag_s"),
+                                F.sum(F.when(F.col("lag") > F.lit(late_seconds), F.col("rows")).otherwise(0)).alias("late_rows"))
+    med = exact_quantiles(lags, [key], "lag", [0.5], count="rows").select(key, F.col("q").alias("median_lag_s"))
     return (per.join(med, per[key].eqNullSafe(med[key]), "left")
                .select(per[key], "n", "median_lag_s", "max_lag_s", "late_rows"))
 

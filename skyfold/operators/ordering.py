@@ -80,8 +80,20 @@ def positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
               .drop(_PID, _AT, "__first", "__before_slice")
 
 
+def counted_values(df: DataFrame, group: str, value: str | Column, name: str) -> DataFrame:
+    """Each value of each group once, with the number of its ``rows``, written to the checkpoint folder.
+
+    Jobs that need several statistics of the values read this small table
+    instead of computing the rows again.  Nulls are left out.
+    """
+    shared_dir(df.sparkSession)
+    v = F.col(value) if isinstance(value, str) else value
+    return (df.select(group, v.alias(name)).where(F.col(name).isNotNull())
+              .groupBy(group, name).agg(F.count(F.lit(1)).alias("rows")).checkpoint())
+
+
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str | Column,
-                    probs: Sequence[float], partitions: int | None = None) -> DataFrame:
+                    probs: Sequence[float], partitions: int | None = None, count: str | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group, interpolated linearly.
 
     For probability p and n non-null values sorted ascending, the quantile
@@ -92,12 +104,13 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str | Colum
     Values are first reduced to (group, value, count), which a partial
     aggregate does on each map task, so heavy repeats cost nothing.  The
     distinct values are range-partitioned and ranked slice by slice, so no
-    task holds a whole group.
+    task holds a whole group.  Where ``df`` already holds each value of a
+    group once, ``count`` names the column that says how often it occurs.
     """
     v = F.col(value) if isinstance(value, str) else value
-    counted = (df.select(*group_cols, F.nanvl(v.cast("double"), F.lit(None).cast("double")).alias("__v"))
-                 .where(F.col("__v").isNotNull())
-                 .groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c")))
+    values = df.select(*group_cols, F.nanvl(v.cast("double"), F.lit(None).cast("double")).alias("__v"),
+                       (F.lit(1) if count is None else F.col(count)).cast("long").alias("__c")).where(F.col("__v").isNotNull())
+    counted = values if count else values.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c"))
     keys = [F.col(g) for g in group_cols] + [F.col("__v")]
     sliced = _slices(counted, keys, partitions)
     offsets = _slice_offsets(sliced, group_cols, F.col("__c"))
