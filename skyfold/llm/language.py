@@ -14,7 +14,6 @@ for a text's own size as well.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ from pyspark.sql import functions as F
 from skyfold.llm.storage import prepared
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _BATCH = 256
 
 
@@ -134,7 +132,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> Colum
         for batch in batches:
             langs = np.full(len(batch), UNKNOWN, object)
             scores = np.zeros(len(batch))
-            lettered = np.flatnonzero([bool(t) and bool(_LETTER.search(t)) for t in batch]) if model.languages else []
+            lettered = np.flatnonzero([bool(t) and any(map(str.isalpha, t)) for t in batch]) if model.languages else []
             for i in range(0, len(lettered), _BATCH):
                 rows = lettered[i:i + _BATCH]
                 langs[rows], scores[rows] = score_texts(model, table, [batch.iloc[r] for r in rows])

@@ -14,13 +14,16 @@ has is its consensus, and all are aligned with the text that is nearest to
 it.  Two texts whose differences from the consensus have nothing in common
 are at least as far from each other as from that text; so near copies are
 either both linked to it or share a difference, and only texts of different
-classes that share one, by a MinHash of the differences, are aligned with
-each other.  A large group thus costs a row for each text, not for each pair.
+classes that share one, by a MinHash of the differences, can still belong
+together.  Each is aligned with one text of those it shares differences with,
+in turns, until a turn finds no new link.  A large group thus costs a row for
+each text, not for each pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -204,6 +207,20 @@ def _to_consensus(differences: DataFrame) -> DataFrame:
     return both.select("centre", "text_id", F.concat(F.array_except("runs", "common"), F.array_except("common", "runs")).alias("runs"))
 
 
+def _with_leaders(keys: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
+    """Pairs ``a, b`` of each text and the leader of a key they share, where their classes differ.
+
+    Each turn gives a key another leader, so texts that miss each other once
+    can meet later.  There is at most one pair for each text and key.
+    """
+    placed = (keys.join(roots, F.col("text_id") == F.col("node"), "left")
+              .select("key", "text_id", F.coalesce("root", "text_id").alias("root")))
+    leaders = (placed.groupBy("key").agg(F.min(F.struct(F.xxhash64("text_id", F.lit(turn)), "text_id", "root")).alias("leader"),
+                                         F.min("root").alias("low"), F.max("root").alias("high"))
+               .where("low <> high").select("key", "leader.text_id", "leader.root").toDF("key", "b", "class"))
+    return placed.join(leaders, "key").where("root <> class").select(F.col("text_id").alias("a"), "b").distinct()
+
+
 def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id, class_id`` for every row of ``docs``: the smallest id among its near copies, itself included.
 
@@ -235,20 +252,15 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     roots = components(links)
 
     # Near copies that aren't both linked to the plainest text share some of their differences.
-    # Two hashes make a key, since edited copies often share a few differences by chance.
-    smallest_hashes = F.expr(f"transform(sequence(1, {DIFFERENCES}), s -> xxhash64(s, array_min(transform(runs, r -> xxhash64(r, s))),"
-                             " array_min(transform(runs, r -> xxhash64(r, -s)))))")
-    placed = stored(apart.where(F.size("runs") > 0).select("centre", "text_id", F.explode(smallest_hashes).alias("key"))
-                    .join(roots, F.col("text_id") == F.col("node"), "left")
-                    .select("centre", "key", "text_id", F.coalesce("root", "text_id").alias("root")), "difference-keys")
-    several = (placed.groupBy("centre", "key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-               .where("low <> high").select("centre", "key"))
-    left = placed.join(several, ["centre", "key"])
-    right = left.select("centre", "key", F.col("text_id").alias("b"), F.col("root").alias("other"))
-    rest = left.join(right, ["centre", "key"]).where("root < other").select(F.col("text_id").alias("a"), "b").distinct()
-    more = stored(_near(rest, sequences, threshold), "copy-links")
-    if not more.isEmpty():
-        roots = components(links.union(more))
+    smallest_hashes = F.expr(f"transform(sequence(1, {DIFFERENCES}), s -> array_min(transform(runs, r -> xxhash64(r, s))))")
+    keys = stored(apart.where(F.size("runs") > 0).select("centre", "text_id", F.explode(smallest_hashes).alias("key"))
+                  .select("text_id", F.xxhash64("centre", "key").alias("key")), "difference-keys")
+    for turn in count():
+        more = stored(_near(_with_leaders(keys, roots, turn), sequences, threshold), "copy-links")
+        if more.isEmpty():
+            break
+        links = stored(links.union(more), "copy-links")
+        roots = components(links)
 
     member = (sketches.select("doc_id", "text_id").join(roots, F.col("text_id") == F.col("node"), "left")
               .select("doc_id", F.coalesce("root", "text_id").alias("root")))

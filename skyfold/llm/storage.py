@@ -19,8 +19,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Bytes of a batch that goes to a Python worker.  A worker keeps the memory of its largest batch for later stages.
+BATCH_BYTES = 8 << 20
+
+
 def prepared(df: DataFrame) -> DataFrame:
     """``df`` itself, after its session has the settings and the package that Python workers need."""
-    configure(df.sparkSession)
+    configure(df.sparkSession).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     ship_package(df.sparkSession)
     return df

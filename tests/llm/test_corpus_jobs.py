@@ -121,6 +121,8 @@ def test_language(docs, empty):
     found = {r.doc_id: r.found for r in docs.select("doc_id", language.identify(docs, model).alias("found")).collect()}
     assert {d for d, f in found.items() if f.lang == "und"} == {5, 6, 7}
     assert all(0 <= f.score <= 1 for f in found.values())
+    signs = docs.limit(1).select(F.explode(F.array(F.lit("½ 25 ²"), F.lit("½ é"))).alias("text"))
+    assert sorted(r[0] == "und" for r in signs.select(language.identify(signs, model).getField("lang")).collect()) == [False, True]
     none = language.fit(empty)
     assert {r[0] for r in docs.select(language.identify(docs, none).getField("lang")).collect()} == {"und"}
 
