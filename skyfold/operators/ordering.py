@@ -7,6 +7,7 @@ tasks by value, each task counts its slice, and a small table of per-slice
 counts (at most partitions + groups rows) turns local ranks into global ones.
 
 * ``positions``       - dense 1-based row numbers within groups (``row_number``).
+* ``nearest_values``  - the last value ahead of each row and the first one behind it.
 * ``exact_quantiles`` - linearly interpolated quantiles, as pandas computes
   them, from value counts rather than rows.
 """
@@ -80,6 +81,28 @@ def positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
               .drop(_PID, _AT, "__first", "__before_slice")
 
 
+def nearest_values(df: DataFrame, order: Sequence[Column], value: str, before: str, after: str,
+                   partitions: int | None = None) -> DataFrame:
+    """Add the last non-null ``value`` ahead of each row and the first one behind it, in ``order``.
+
+    Both directions are running windows, whose cost is one step a row; a frame
+    that reaches down to the last row would be read anew for each row.
+    """
+    sliced = _slices(df, order, partitions)
+
+    def nearest(column: str, by: Column, *slices: str) -> Column:
+        """The last non-null one among the rows ahead."""
+        return F.last(column, ignorenulls=True).over(Window.partitionBy(*slices or [F.lit(0)]).orderBy(by).rowsBetween(Window.unboundedPreceding, -1))
+
+    known = sliced.where(F.col(value).isNotNull())
+    ends = (sliced.select(_PID).distinct()
+            .join(known.groupBy(_PID).agg(F.min_by(value, _AT).alias("__first"), F.max_by(value, _AT).alias("__last")), _PID, "left")
+            .select(_PID, nearest("__last", F.col(_PID)).alias("__earlier"), nearest("__first", F.desc(_PID)).alias("__later")))
+    local = sliced.withColumns({before: nearest(value, F.col(_AT), _PID), after: nearest(value, F.desc(_AT), _PID)})
+    return (local.join(ends, _PID).withColumns({before: F.coalesce(before, "__earlier"), after: F.coalesce(after, "__later")})
+            .drop(_PID, _AT, "__earlier", "__later"))
+
+
 def counted_values(df: DataFrame, group: str, value: str | Column, name: str) -> DataFrame:
     """Each value of each group once, with the number of its ``rows``, written to the checkpoint folder.
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyfold.operators.ordering import nearest_values
+
 
 def service_outages(responses: DataFrame, least_locations: int = 2) -> DataFrame:
     """Unbroken runs of failed attempts across several locations, in the order in which they landed.
@@ -12,27 +14,16 @@ def service_outages(responses: DataFrame, least_locations: int = 2) -> DataFrame
     An attempt failed if it would be retried (no status, 429 or 5xx) and
     succeeded with status 200; others say nothing about the service.
 
-    Failures belong to one run if the same success precedes them.  The
-    nearest successes are found within each minute, and for minutes without
-    one from a table of one row per minute, so nothing sorts all attempts.
+    Failures belong to one run if the same success precedes them.
     """
     status = F.col("status")
     ok = F.coalesce(status == 200, F.lit(False))
     attempts = (responses.where(status.isNull() | (status == 200) | (status == 429) | status.between(500, 599))
+                         .where("fetched_at is not null")
                          .select("response_id", "location_id", "status", "fetched_at").distinct()  # copies are identical rows
                          .withColumn("at", F.struct("fetched_at", "response_id"))
-                         .withColumn("minute", F.floor(F.unix_seconds("fetched_at") / 60)))
-    success = F.when(ok, F.col("at"))
-
-    by_minute = Window.orderBy("minute")
-    minutes = attempts.groupBy("minute").agg(F.min(success).alias("first"), F.max(success).alias("last")).select(
-        "minute", F.max("last").over(by_minute.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
-        F.min("first").over(by_minute.rowsBetween(1, Window.unboundedFollowing)).alias("later"))
-    within = Window.partitionBy("minute").orderBy("at")
-    failed = (attempts.withColumns({"before": F.max(success).over(within.rowsBetween(Window.unboundedPreceding, -1)),
-                                    "after": F.min(success).over(within.rowsBetween(1, Window.unboundedFollowing))})
-                      .where(~ok).join(minutes, "minute")
-                      .withColumns({"before": F.coalesce("before", "earlier"), "after": F.coalesce("after", "later")}))
+                         .withColumn("success", F.when(ok, F.col("at"))))
+    failed = nearest_values(attempts, [F.col("at")], "success", "before", "after").where(~ok)
     return (failed.groupBy("before")
                   .agg(F.min("at").alias("first"), F.max("fetched_at").alias("last_failed_at"),
                        F.min("after.fetched_at").alias("recovered_at"), F.count(F.lit(1)).alias("attempts"),

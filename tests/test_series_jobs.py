@@ -37,6 +37,15 @@ def test_outages_are_unbroken_and_spread(spark):
     assert service_outages(frame.where("status = 200")).count() == 0
 
 
+def test_outages_read_each_attempt_once(spark):
+    """Runs cross the slices of the order, and no window reads all later rows again for each row."""
+    rows = [(i, i % 3, 200 if i % 50 == 0 else 503, at(i / 100)) for i in range(1, 1001)]
+    found = service_outages(spark.createDataFrame(rows, "response_id long, location_id long, status int, fetched_at timestamp"))
+    got = sorted((r.first_response_id, r.attempts, hours_of(r.recovered_at)) for r in found.collect())
+    assert got == [(50 * n + 1, 49, pytest.approx((50 * n + 50) / 100)) for n in range(20)]
+    assert "unboundedfollowing" not in found._jdf.queryExecution().toString().lower()
+
+
 @pytest.fixture()
 def places(spark):
     return spark.createDataFrame([(1, "metric")], "location_id long, units string")
