@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfold.operators.monitor import planned_polls
+from skyfold.session import run_dir
 from skyfold.sources.fetch import SINGLE_ATTEMPT, fetch_with_retry
 from skyfold.streaming.common import write_batch
 
@@ -40,7 +41,8 @@ def polls_due(plan: DataFrame, first_tick: int, last_tick: int, tick_seconds: in
 
 def run_poll_stream(runs: DataFrame, transport_factory, landing_dir: str, checkpoint_dir: str,
                     ticks_per_batch: int = 1, processing_time: str | None = None,
-                    parallelism: int | None = None, timeout_seconds: float | None = None) -> int:
+                    parallelism: int | None = None, timeout_seconds: float | None = None,
+                    details: DataFrame | None = None) -> int:
     """Poll every run until its planned polls are landed; returns the number of ticks run.
 
     ``runs`` holds ``run_id``, ``location_id``, ``requested_name``,
@@ -48,6 +50,10 @@ def run_poll_stream(runs: DataFrame, transport_factory, landing_dir: str, checkp
     transport reads).  A tick lasts the greatest common divisor of the runs'
     intervals, so every poll falls on a tick.  ``processing_time`` spaces the
     micro-batches; by default they keep pace with the clock.
+
+    ``details`` holds what the transport reads for single polls: ``run_id``,
+    ``poll`` (from 0) and further columns.  They are written once in the order
+    of their ticks, so a micro-batch reads little more than its own.
     """
     spark = runs.sparkSession
     plan = runs.withColumn("planned", planned_polls()).where(F.col("planned") > 0)
@@ -57,6 +63,13 @@ def run_poll_stream(runs: DataFrame, transport_factory, landing_dir: str, checkp
         return 0
     tick_seconds = math.gcd(*[r["interval_seconds"] for r in ends])
     total = max((r["planned"] - 1) * r["interval_seconds"] for r in ends) // tick_seconds + 1
+    if details is not None:
+        intervals = plan.select("run_id", "interval_seconds").distinct()
+        ticked = (details.withColumn("poll", F.col("poll").cast("long")).join(intervals, "run_id")
+                  .withColumn("tick", F.expr(f"poll * interval_seconds div {tick_seconds}")).where(F.col("tick") < total))
+        path = run_dir(spark, "poll_details")
+        ticked.repartitionByRange("tick", "run_id", "poll").sortWithinPartitions("tick").write.parquet(path)
+        details = spark.read.schema(ticked.schema).parquet(path)
     processing_time = processing_time or f"{tick_seconds * ticks_per_batch} seconds"
     state = {"done": False}
     ticks = (spark.readStream.format("rate-micro-batch")
@@ -66,7 +79,10 @@ def run_poll_stream(runs: DataFrame, transport_factory, landing_dir: str, checkp
         lo, hi = batch.agg(F.min("value"), F.max("value")).first()
         if lo is None:
             return
-        attempts = fetch_with_retry(polls_due(plan, lo, hi, tick_seconds), transport_factory, source="monitor",
+        due = polls_due(plan, lo, hi, tick_seconds)
+        if details is not None:
+            due = due.join(details.where(F.col("tick").between(lo, hi)).drop("tick"), ["run_id", "interval_seconds", "poll"], "left")
+        attempts = fetch_with_retry(due, transport_factory, source="monitor",
                                     policy=SINGLE_ATTEMPT, parallelism=parallelism)
         write_batch(attempts, landing_dir, batch_id)
         if hi >= total - 1:

@@ -105,3 +105,22 @@ def test_poll_stream_runs_many_ticks_at_once(spark, scratch_dir):
     run_poll_stream(runs, scripted_polls, landing, cp, ticks_per_batch=4, processing_time="0 seconds", timeout_seconds=300)
     landed = spark.read.schema(schemas.RESPONSES).parquet(landing).collect()
     assert sorted((r.run_id, r.batch) for r in landed) == [(1, 0), (1, 0), (1, 1), (2, 0), (2, 0), (2, 1), (2, 2)]
+
+
+def echoed_details():
+    """Made-up service answers: what the request itself holds for its poll."""
+    from skyfold.sources.fetch import FetchResult
+    return lambda request, attempt: FetchResult(200, request["said"], None)
+
+
+def test_each_poll_gets_its_own_details(spark, scratch_dir):
+    """Details past the last planned poll or of unknown runs are left out, polls without any still run."""
+    from skyfold.streaming.poll import run_poll_stream
+    runs = spark.createDataFrame([(1, 10, "Valmora", 1, 20), (2, 11, "Ostravia", 2, 30)],
+                                 "run_id long, location_id long, requested_name string, duration_minutes int, interval_seconds int")
+    details = spark.createDataFrame([(run, poll, f"{run}-{poll}") for run in (1, 2, 3) for poll in range(9) if (run, poll) != (2, 1)],
+                                    "run_id long, poll int, said string")
+    landing, cp = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "cp")
+    run_poll_stream(runs, echoed_details, landing, cp, ticks_per_batch=4, processing_time="0 seconds", timeout_seconds=300, details=details)
+    landed = spark.read.schema(schemas.RESPONSES).parquet(landing).collect()
+    assert sorted((r.run_id, r.body or "") for r in landed) == [(1, "1-0"), (1, "1-1"), (1, "1-2"), (2, ""), (2, "2-0"), (2, "2-2"), (2, "2-3")]
