@@ -55,6 +55,20 @@ def test_many_variants_of_one_line(spark):
     assert all((r.first_doc_id, r.first_line) in expected[r.doc_id, r.line] for r in found)
 
 
+def test_no_link_between_similar_lines_is_lost(spark):
+    """Each copy is linked with the first line of its words, and these first lines with all similar ones."""
+    pick = random.Random(7)
+    base = [f"w{n}" for n in range(20)]
+    rows = [(n, " ".join(pick.sample(base, 18) + [f"n{pick.randrange(5)}" for _ in range(pick.randrange(3))])) for n in range(120)]
+    rows += [(n + 200, text) for n, text in rows[::10]]
+    found = lines.line_links(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    expected = brute_force(rows, 0.8)
+    copies = {x: min(y for y, alike in near.items() if alike == 1) for x, near in expected.items() if 1 in near.values()}
+    links = {(x, y): alike for x, near in expected.items() if x not in copies for y, alike in near.items() if y not in copies}
+    assert len(found) == len(copies) + len(links) > 2 * len(rows)
+    assert {((r.doc_id, r.line), (r.first_doc_id, r.first_line)): pytest.approx(r.similarity) for r in found} == links | {(x, y): 1 for x, y in copies.items()}
+
+
 def test_rows_with_a_key_of_several_sets():
     """The result doesn't depend on where batches end."""
     rows = [(1, 5), (2, 5), (2, 5), (3, 1), (3, 1), (3, 2), (3, 9), (4, 1), (5, 1), (5, 3)]
