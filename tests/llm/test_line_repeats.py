@@ -77,3 +77,14 @@ def test_rows_with_a_key_of_several_sets():
                                               ["key", "set_id", "place"]) for part in (rows[i:i + size] for i in range(0, len(rows), size))]
         found = [(r["key"], r["set_id"]) for b in lines._in_company(iter(batches)) for r in b.to_pylist()]
         assert found == [(3, 1), (3, 2), (3, 9), (5, 1), (5, 3)]
+
+
+def test_common_words_of_pairs(monkeypatch):
+    """Pairs of sets of all sizes, compared in blocks of a few words."""
+    monkeypatch.setattr(lines, "BLOCK", 7)
+    pick = random.Random(8)
+    sets = [pick.sample(range(30), n) for n in range(1, 20)]
+    a, b = (np.array(x) for x in zip(*[(i, j) for i in range(19) for j in range(19)], strict=True))
+    common = lines.common_words(np.array([len(s) for s in sets]), np.concatenate(sets), a, b)
+    assert common.tolist() == [len(set(sets[i]) & set(sets[j])) for i, j in zip(a, b, strict=True)]
+    assert not len(lines.common_words(np.array([2]), np.array([4, 5]), a[:0], b[:0]))
